@@ -178,3 +178,47 @@ def duplicated_batches(facts: DataFrame) -> DataFrame:
 def revenue_total(facts: DataFrame) -> DataFrame:
     """One-row net revenue, used by cleanup invariants."""
     return facts.agg(money_sum("revenue").alias("total_revenue"))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+
+QUALITY_GATE_SQL = """
+WITH c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE date_key IS NULL OR product_key IS NULL OR customer_key IS NULL
+                          OR country_key IS NULL) AS keys_present,
+         count(*) FILTER (WHERE revenue < 0 AND transaction_status NOT IN ('RETURN', 'CANCELLED')) AS revenue_sign,
+         count(*) FILTER (WHERE unit_price < 0) AS price_sign
+  FROM warehouse_facts
+)
+SELECT 1 AS check_order, 'not_empty' AS check_name, CAST(CASE WHEN n = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations,
+       n > 0 AS passed FROM c
+UNION ALL SELECT 2, 'keys_present', keys_present, keys_present = 0 FROM c
+UNION ALL SELECT 3, 'revenue_sign', revenue_sign, revenue_sign = 0 FROM c
+UNION ALL SELECT 4, 'price_sign', price_sign, price_sign = 0 FROM c
+"""
+
+FACT_DUPLICATE_LOADS_SQL = """
+SELECT ingestion_date, transaction_id, date_key, product_key, customer_key, country_key, quantity, unit_price,
+       revenue, transaction_status, count(*) AS copies, min(sales_key) AS first_sales_key,
+       (count(*) - 1) * revenue AS excess_revenue
+FROM warehouse_facts
+GROUP BY ingestion_date, transaction_id, date_key, product_key, customer_key, country_key, quantity, unit_price,
+         revenue, transaction_status
+HAVING count(*) > 1
+"""
+
+KEY_UNIQUENESS_AUDIT_SQL = """
+SELECT table_name, column_name, key_value, count(*) AS occurrences FROM (
+  SELECT 'warehouse_products' AS table_name, 'product_key' AS column_name, CAST(product_key AS VARCHAR) AS key_value FROM warehouse_products
+  UNION ALL SELECT 'warehouse_products', 'product_id', product_id FROM warehouse_products
+  UNION ALL SELECT 'warehouse_customers', 'customer_key', CAST(customer_key AS VARCHAR) FROM warehouse_customers
+  UNION ALL SELECT 'warehouse_customers', 'customer_id', customer_id FROM warehouse_customers
+  UNION ALL SELECT 'warehouse_countries', 'country_key', CAST(country_key AS VARCHAR) FROM warehouse_countries
+  UNION ALL SELECT 'warehouse_countries', 'country_name', country_name FROM warehouse_countries
+  UNION ALL SELECT 'warehouse_facts', 'sales_key', CAST(sales_key AS VARCHAR) FROM warehouse_facts
+) t
+WHERE key_value IS NOT NULL
+GROUP BY ALL
+HAVING count(*) > 1
+"""

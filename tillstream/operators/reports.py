@@ -185,3 +185,76 @@ def running_revenue_by_country(facts: DataFrame, countries: DataFrame) -> DataFr
         round_money("_sum").alias("revenue"),
         round_money(F.sum("_sum").over(so_far)).alias("cumulative_revenue"),
     )
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own
+# names. Tests compare the DataFrame reports with these statements.
+
+_FACT_DATE_SQL = (
+    "CASE WHEN date_key BETWEEN 10000101 AND 99991231 "
+    "AND strftime(try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(date_key AS VARCHAR) "
+    "THEN CAST(try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) END"
+)
+
+TOTAL_REVENUE_SQL = """
+SELECT CAST(round(sum(CAST(revenue AS DECIMAL(38,10))), 2) AS DOUBLE) AS total_revenue
+FROM warehouse_facts
+"""
+
+REVENUE_BY_COUNTRY_SQL = """
+SELECT c.country_name, CAST(round(sum(CAST(f.revenue AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue
+FROM warehouse_facts f JOIN warehouse_countries c ON f.country_key = c.country_key
+GROUP BY c.country_name
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name,
+       CAST(round(sum(CAST(revenue AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue
+FROM (SELECT {_FACT_DATE_SQL} AS d, revenue FROM warehouse_facts) t
+WHERE d IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+TOP_PRODUCTS_SQL = """
+SELECT product_name, revenue FROM (
+  SELECT p.product_name, CAST(round(sum(CAST(f.revenue AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue
+  FROM warehouse_facts f JOIN warehouse_products p ON f.product_key = p.product_key
+  GROUP BY p.product_name
+) t
+ORDER BY revenue DESC NULLS LAST, product_name ASC NULLS LAST
+LIMIT 10
+"""
+
+STATUS_BREAKDOWN_SQL = """
+SELECT transaction_status, count(*) AS transaction_count,
+       CAST(round(sum(CAST(revenue AS DECIMAL(38,10))), 2) AS DOUBLE) AS total_revenue
+FROM warehouse_facts
+GROUP BY transaction_status
+"""
+
+REVENUE_BY_COUNTRY_MONTH_SQL = f"""
+SELECT c.country_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       count(*) AS line_count, CAST(round(sum(CAST(revenue AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue
+FROM (SELECT {_FACT_DATE_SQL} AS d, revenue, country_key FROM warehouse_facts) f
+JOIN warehouse_countries c ON f.country_key = c.country_key
+WHERE d IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+REVENUE_BY_QUARTER_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, transaction_status,
+       count(DISTINCT transaction_id) AS invoice_count, count(*) AS line_count,
+       CAST(round(sum(CAST(revenue AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue
+FROM (SELECT {_FACT_DATE_SQL} AS d, * FROM warehouse_facts) t
+WHERE d IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+REVENUE_BY_WEEKDAY_SQL = f"""
+SELECT CAST(isodow(d) AS INTEGER) AS day_of_week, dayname(d) AS day_name, count(*) AS line_count,
+       CAST(round(sum(CAST(revenue AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue,
+       avg(revenue) AS avg_line_revenue
+FROM (SELECT {_FACT_DATE_SQL} AS d, revenue FROM warehouse_facts) t
+WHERE d IS NOT NULL
+GROUP BY 1, 2
+"""

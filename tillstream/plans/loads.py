@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import quality
 from tillstream.plans.warehouse import Warehouse, parse_batch_date
-from tillstream.sources.bronze import bronze_lines, read_bronze, write_bronze
+from tillstream.sources.bronze import bronze_lines, land_exports, read_bronze
 from tillstream.sources.tables import read_table
 
 
@@ -45,7 +45,7 @@ def daily_warehouse_load(
     """
     batch = parse_batch_date(batch)
     day_files = exports.where(F.col("batch_date") == F.lit(batch))
-    write_bronze(bronze_lines(day_files), warehouse.path("bronze"))
+    land_exports(spark, day_files, warehouse.path("bronze"))
     landed = read_bronze(spark, warehouse.path("bronze")).where(F.col("ingestion_date") == F.lit(batch))
     new_facts = warehouse.load_batch(landed, batch, source_file=None, mode="replace", replace_all_files=True)
     checks = warehouse.quality_checks()
@@ -71,7 +71,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivered export as bronze and return the landed table."""
     exports = read_table(spark, data_dir, "export_files")
     root = work_root(spark, "bronze")
-    write_bronze(bronze_lines(exports), root)
+    land_exports(spark, exports, root)
     return read_bronze(spark, root)
 
 

@@ -30,7 +30,7 @@ from tillstream.functions import as_money_decimal, round_money
 from tillstream.operators import curate
 from tillstream.plans.warehouse import Warehouse
 from tillstream.schemas import BRONZE_SCHEMA, SILVER_SCHEMA, STATUS_COMPLETED
-from tillstream.sources.bronze import base_name, bronze_lines, read_bronze, write_bronze
+from tillstream.sources.bronze import base_name, land_exports, read_bronze
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -52,8 +52,10 @@ def _dynamic_overwrite(df: DataFrame, path: str, *partition_cols: str) -> None:
 def start_bronze_ingest(exports: DataFrame, bronze_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land export files from a stream of export rows as bronze, each file exactly once."""
 
+    spark = exports.sparkSession
+
     def land(batch: DataFrame, epoch_id: int) -> None:
-        write_bronze(bronze_lines(batch), bronze_root)
+        land_exports(spark, batch, bronze_root)
 
     writer = exports.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -199,7 +201,7 @@ def start_warehouse_load(exports: DataFrame, warehouse: Warehouse, checkpoint: s
         files = batch.select("file_name", "batch_date", "received_at").orderBy("received_at", "file_name").collect()
         for f in files:
             one = batch.where(F.col("file_name") == F.lit(f["file_name"]))
-            write_bronze(bronze_lines(one), warehouse.path("bronze"))
+            land_exports(spark, one, warehouse.path("bronze"))
             landed = read_bronze(spark, warehouse.path("bronze")).where(
                 (F.col("ingestion_date") == F.lit(f["batch_date"]))
                 & (F.col("source_file") == F.regexp_extract(F.lit(f["file_name"]), r"([^/]*)$", 1))
