@@ -19,8 +19,8 @@ _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # yyyy-MM-dd, optionally followed by a space or T and HH:mm[:ss[.fraction]].
 _LOCAL_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 # Surrounding white space that number parsing ignores.
-_EDGE_WHITESPACE = r"^\s+|\s+$"
-_EDGE_SPACES_TABS = r"^[ \t]+|[ \t]+$"
+_WHITESPACE = " \t\n\r\f\u000b"
+_SPACES_TABS = " \t"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def null_if_token(c: Column | str) -> Column:
 
 def _number_text(c: Column) -> Column:
     """The text without surrounding white space, or NULL when it is no decimal number."""
-    stripped = F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    stripped = F.btrim(c, F.lit(_WHITESPACE))
     return F.when(stripped.rlike(_DECIMAL_NUMBER), stripped)
 
 
@@ -54,8 +54,8 @@ def parse_quantity(c: Column | str) -> Column:
 def parse_price(c: Column | str) -> Column:
     """Decimal text as a finite double; NaN, infinities and other text are NULL."""
     value = _number_text(_col(c)).try_cast("double")
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value)
+    # The pattern admits no NaN or infinity text; only an overflow ('1e400') is left to reject.
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_local_timestamp(c: Column | str) -> Column:
@@ -77,7 +77,7 @@ def canonical_customer_id(c: Column | str) -> Column:
     text with surrounding spaces removed.
     """
     c = _col(c)
-    core = F.regexp_replace(c, _EDGE_SPACES_TABS, "")
+    core = F.btrim(c, F.lit(_SPACES_TABS))
     number = F.when(core.rlike(_DECIMAL_NUMBER), core).try_cast("decimal(38,10)")
     whole = number.isNotNull() & (number == F.floor(number))
     return F.when(whole, number.try_cast("decimal(38,0)").cast("string")).otherwise(trim_spaces(c))

@@ -90,7 +90,7 @@ def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = _bronze(spark, data_dir)
-    silver = curate.curate_silver(bronze)
+    silver = curate.curate_silver(bronze).checkpoint(eager=True)
     products, customers, countries = _dims(spark, data_dir)
     loaded = _loaded_dims(silver, products, customers, countries)
     unresolved = facts.unresolved_lines(silver, *loaded)
@@ -132,11 +132,11 @@ def country_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_dims(silver: DataFrame, products: DataFrame, customers: DataFrame, countries: DataFrame):
-    """The three dimensions after loading every silver batch, checkpointed for reuse."""
+    """The three dimensions after loading every silver batch (new keys are numbered once, on a checkpoint)."""
     return (
-        dimensions.load_dim_product(products, silver).checkpoint(eager=True),
-        dimensions.load_dim_customer(customers, silver).checkpoint(eager=True),
-        dimensions.load_dim_country(countries, silver).checkpoint(eager=True),
+        dimensions.load_dim_product(products, silver),
+        dimensions.load_dim_customer(customers, silver),
+        dimensions.load_dim_country(countries, silver),
     )
 
 

@@ -203,10 +203,12 @@ class Warehouse:
             dimensions.max_key(other_batches, "sales_key"),
             dimensions.max_key(kept, "sales_key"),
         )
-        resolved = facts.resolve_line_keys(silver, self.products(), self.customers(), self.countries())
+        resolved = facts.resolve_line_keys(silver, self.products(), self.customers(), self.countries()).checkpoint(
+            eager=True
+        )
         new = facts.number_facts(facts.fact_candidates(resolved), start).withColumn(
             "source_file", F.lit(source_file).cast("string")
-        ).checkpoint(eager=True)
+        )
         self._rewrite_partition("fact_sales", STORED_FACT_SCHEMA, batch, kept.unionByName(new))
         unresolved = facts.unresolved_from(resolved).withColumn("source_file", F.lit(source_file).cast("string"))
         kept_unresolved = self._partition("unresolved", UNRESOLVED_SCHEMA, batch)
