@@ -133,6 +133,20 @@ def test_second_batch_reload_and_append(spark, exports, scratch):
     assert wh.facts().select("sales_key").distinct().count() == 14
 
 
+def test_duplicate_cleanup_rewrites_only_affected_batches(spark, exports, scratch):
+    wh = _warehouse(spark, scratch)
+    daily_warehouse_load(spark, exports, wh, D1)
+    daily_warehouse_load(spark, exports, wh, D2)
+    first_keys = sorted(r[0] for r in wh.facts().select("sales_key").collect())
+    lines = bronze_lines(exports.where(F.col("batch_date") == D2))
+    wh.load_batch(lines, D2, source_file=None, mode="append", replace_all_files=False, store_silver=False)
+    assert wh.facts().count() == 14
+    assert wh.clean_duplicate_facts() == [D2]
+    assert sorted(r[0] for r in wh.facts().select("sales_key").collect()) == first_keys
+    assert _total(wh) == 64.0
+    assert wh.clean_duplicate_facts() == []
+
+
 def test_empty_reload_leaves_no_rows(spark, exports, scratch):
     wh = _warehouse(spark, scratch)
     daily_warehouse_load(spark, exports, wh, D1)

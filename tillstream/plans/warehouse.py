@@ -221,6 +221,20 @@ class Warehouse:
         )
         return new.select(*FACT_COLUMNS)
 
+    def clean_duplicate_facts(self) -> list[dt.date]:
+        """Keep one fact (the smallest key) of each group loaded twice; rewrite only affected batches.
+
+        Returns the batch dates that were rewritten; a second run finds none.
+        """
+        stored = self.own_facts()
+        values = [c for c in STORED_FACT_SCHEMA.fieldNames() if c != "sales_key"]
+        groups = stored.groupBy(*values).agg(F.min("sales_key").alias("sales_key"), F.count(F.lit(1)).alias("_n"))
+        affected = [r[0] for r in groups.where("_n > 1").select("ingestion_date").distinct().collect()]
+        for batch in affected:
+            kept = groups.where(F.col("ingestion_date") == F.lit(batch)).select(*STORED_FACT_SCHEMA.fieldNames())
+            self._rewrite_partition("fact_sales", STORED_FACT_SCHEMA, batch, kept)
+        return affected
+
     def clear_batch(self, batch: dt.date) -> None:
         """Remove every fact this warehouse loaded for ``batch``."""
         empty = self.spark.createDataFrame([], STORED_FACT_SCHEMA)
