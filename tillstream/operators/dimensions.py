@@ -45,19 +45,21 @@ def add_new_members(
     existing_natural_col: str,
     key_col: str,
     attribute_cols: tuple[str, ...] = (),
+    start: int | None = None,
 ) -> DataFrame:
     """Members of ``candidates`` whose natural key the dimension lacks, with new keys.
 
     ``candidates`` has one row per non-NULL natural key with ``first_batch``
     (the batch that first carries it) and the attribute columns. Keys are
     ``max + 1, max + 2, ...`` in (first_batch, natural key) order. Matching
-    is exact: no trimming or case folding.
+    is exact: no trimming or case folding. ``start`` is the largest key in
+    use when the caller already knows it; otherwise it is read from ``existing``.
     """
     present = existing.where(F.col(existing_natural_col).isNotNull()).select(
         F.col(existing_natural_col).alias(natural_col)
     )
     new = candidates.join(present.distinct(), natural_col, "left_anti")
-    start = max_key(existing, key_col)
+    start = max_key(existing, key_col) if start is None else start
     keyed = assign_sequential_keys(new, ["first_batch", natural_col], key_col, start)
     return keyed.select(key_col, F.col(natural_col).alias(existing_natural_col), *attribute_cols)
 
@@ -94,18 +96,22 @@ def country_candidates(silver: DataFrame) -> DataFrame:
     )
 
 
-def new_products(existing: DataFrame, silver: DataFrame) -> DataFrame:
+def new_products(existing: DataFrame, silver: DataFrame, start: int | None = None) -> DataFrame:
     return add_new_members(
-        existing, product_candidates(silver), "product_id", "product_id", "product_key", ("product_name",)
+        existing, product_candidates(silver), "product_id", "product_id", "product_key", ("product_name",), start
     )
 
 
-def new_customers(existing: DataFrame, silver: DataFrame) -> DataFrame:
-    return add_new_members(existing, customer_candidates(silver), "customer_id", "customer_id", "customer_key")
+def new_customers(existing: DataFrame, silver: DataFrame, start: int | None = None) -> DataFrame:
+    return add_new_members(
+        existing, customer_candidates(silver), "customer_id", "customer_id", "customer_key", start=start
+    )
 
 
-def new_countries(existing: DataFrame, silver: DataFrame) -> DataFrame:
-    return add_new_members(existing, country_candidates(silver), "country", "country_name", "country_key")
+def new_countries(existing: DataFrame, silver: DataFrame, start: int | None = None) -> DataFrame:
+    return add_new_members(
+        existing, country_candidates(silver), "country", "country_name", "country_key", start=start
+    )
 
 
 def load_dim_product(existing: DataFrame, silver: DataFrame) -> DataFrame:

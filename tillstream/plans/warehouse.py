@@ -92,6 +92,8 @@ class Warehouse:
             "dim_country": base_countries,
             "fact_sales": base_facts,
         }
+        # The base tables are read-only, so their largest keys are looked up once.
+        self._base_max: dict[str, int] = {}
 
     # --- paths and reads ---------------------------------------------------------
 
@@ -112,6 +114,13 @@ class Warehouse:
         cols = [F.col(c) if c in base.columns else F.lit(None).cast(schema[c].dataType).alias(c) for c in schema.fieldNames()]
         return base.select(*cols).unionByName(own)
 
+    def _largest_key(self, name: str, schema: T.StructType, key_col: str) -> int:
+        """Largest key of a table: cached for the base part, read for this warehouse's own rows."""
+        if name not in self._base_max:
+            base = self.base.get(name)
+            self._base_max[name] = dimensions.max_key(base, key_col) if base is not None else 0
+        return max(self._base_max[name], dimensions.max_key(self._read(name, schema), key_col))
+
     def dim_date(self) -> DataFrame:
         return self._read("dim_date", DIM_DATE_SCHEMA)
 
@@ -159,12 +168,13 @@ class Warehouse:
         """Append dimension members first seen in ``silver``; existing members never change."""
         new_dates = dimensions.calendar_rows(silver).join(self.dim_date().select("date_key"), "date_key", "left_anti")
         new_dates.write.mode("append").parquet(self.path("dim_date"))
-        for name, build, read in (
-            ("dim_product", dimensions.new_products, self.products),
-            ("dim_customer", dimensions.new_customers, self.customers),
-            ("dim_country", dimensions.new_countries, self.countries),
+        for name, build, read, schema, key in (
+            ("dim_product", dimensions.new_products, self.products, DIM_PRODUCT_SCHEMA, "product_key"),
+            ("dim_customer", dimensions.new_customers, self.customers, DIM_CUSTOMER_SCHEMA, "customer_key"),
+            ("dim_country", dimensions.new_countries, self.countries, DIM_COUNTRY_SCHEMA, "country_key"),
         ):
-            build(read(), silver).write.mode("append").parquet(self.path(name))
+            start = self._largest_key(name, schema, key)
+            build(read(), silver, start).write.mode("append").parquet(self.path(name))
 
     def log_run(self, run_id: int) -> None:
         row = self.spark.createDataFrame([(int(run_id),)], "run_id long").select(
@@ -196,10 +206,12 @@ class Warehouse:
             kept = current.where(~removed)
         else:
             kept = current
-        base = self.base.get("fact_sales")
+        if "fact_sales" not in self._base_max:
+            base = self.base.get("fact_sales")
+            self._base_max["fact_sales"] = dimensions.max_key(base, "sales_key") if base is not None else 0
         other_batches = self.own_facts().where(F.col("ingestion_date") != F.lit(batch))
         start = max(
-            dimensions.max_key(base, "sales_key") if base is not None else 0,
+            self._base_max["fact_sales"],
             dimensions.max_key(other_batches, "sales_key"),
             dimensions.max_key(kept, "sales_key"),
         )
