@@ -11,9 +11,10 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return (0, "")
-    if isinstance(v, float):
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        v = float(v)
         if math.isnan(v):
             return (0, "")
         return (1, round(v, 6))
@@ -23,7 +24,7 @@ def _norm(v):
         return (1, v.replace(tzinfo=None))
     if isinstance(v, dt.date):
         return (1, dt.datetime(v.year, v.month, v.day))
-    if hasattr(v, "item"):
+    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return (1, tuple(_norm(x) for x in v))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_query
-from tillstream.operators import quality, reports
+from tillstream.operators import curate, quality, reports
 from tillstream.plans import batch_jobs
 
 WAREHOUSE = ["warehouse_facts", "warehouse_products", "warehouse_customers", "warehouse_countries"]
@@ -39,3 +39,10 @@ def test_report_order(spark, small_dir):
     assert revenues == sorted(revenues, key=lambda v: (v is None, -(v or 0)))
     months = [(r["year"], r["month"]) for r in batch_jobs.report_monthly_revenue(spark, small_dir).collect()]
     assert months == sorted(months)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_silver_matches_reference_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    expected = duckdb_query(data_dir, curate.SILVER_CURATE_SQL, ["invoice_lines"])
+    assert_same_rows(batch_jobs.silver_lines(spark, data_dir), expected)

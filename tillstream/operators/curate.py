@@ -147,3 +147,44 @@ def typed_bronze(bronze: DataFrame) -> DataFrame:
         parse_local_timestamp(std["timestamp_text"]).alias("transaction_timestamp"),
         std["country"].alias("country"),
     )
+
+
+# Reference SQL (DuckDB dialect) for silver over a table named invoice_lines:
+# the same rules written as one statement, used by the tests as a second opinion.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+_NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_ISO_TIME = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?'"
+
+SILVER_CURATE_SQL = f"""
+WITH std AS (
+  SELECT NULLIF(InvoiceNo, '') AS transaction_id, NULLIF(StockCode, '') AS product_id,
+         NULLIF(Description, '') AS product_name, trim(NULLIF(Quantity, ''), {_WS}) AS q,
+         trim(NULLIF(UnitPrice, ''), {_WS}) AS p, NULLIF(CustomerID, '') AS c,
+         NULLIF(InvoiceDate, '') AS t, NULLIF(Country, '') AS country, ingestion_date
+  FROM invoice_lines
+), typed AS (
+  SELECT transaction_id, product_id, product_name,
+         CASE WHEN regexp_full_match(q, {_NUMBER}) THEN TRY_CAST(trunc(TRY_CAST(q AS DOUBLE)) AS INTEGER) END AS quantity,
+         CASE WHEN regexp_full_match(p, {_NUMBER}) AND isfinite(TRY_CAST(p AS DOUBLE)) THEN TRY_CAST(p AS DOUBLE) END
+           AS unit_price,
+         trim(c, ' ') AS customer_id,
+         CASE WHEN regexp_full_match(t, {_ISO_TIME}) THEN TRY_CAST(t AS TIMESTAMP) END AS transaction_timestamp,
+         country, ingestion_date
+  FROM std
+), ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY ingestion_date, transaction_id, product_id
+           ORDER BY transaction_timestamp ASC NULLS LAST, quantity ASC NULLS LAST, unit_price ASC NULLS LAST,
+                    customer_id ASC NULLS LAST, product_name ASC NULLS LAST, country ASC NULLS LAST) AS rn
+  FROM typed
+  WHERE unit_price > 0 AND customer_id IS NOT NULL
+)
+SELECT transaction_id, product_id, product_name, quantity, unit_price, customer_id, transaction_timestamp, country,
+       CASE WHEN starts_with(transaction_id, 'C') THEN 'CANCELLED' WHEN quantity < 0 THEN 'RETURN'
+            ELSE 'COMPLETED' END AS transaction_status,
+       quantity * unit_price AS revenue,
+       CAST(transaction_timestamp AS DATE) AS transaction_date,
+       ingestion_date
+FROM ranked
+WHERE rn = 1
+"""
