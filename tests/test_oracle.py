@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_query
-from tillstream.operators import curate, quality, reports
+from tillstream.operators import audits, curate, quality, reports, sales
 from tillstream.plans import batch_jobs
 
 WAREHOUSE = ["warehouse_facts", "warehouse_products", "warehouse_customers", "warehouse_countries"]
@@ -46,3 +46,19 @@ def test_silver_matches_reference_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     expected = duckdb_query(data_dir, curate.SILVER_CURATE_SQL, ["invoice_lines"])
     assert_same_rows(batch_jobs.silver_lines(spark, data_dir), expected)
+
+
+SILVER_CASES = [
+    (batch_jobs.product_revenue_by_code, sales.PRODUCT_REVENUE_BY_CODE_SQL),
+    (batch_jobs.net_gross_revenue_by_month, sales.NET_GROSS_REVENUE_BY_MONTH_SQL),
+    (batch_jobs.country_cancellation_rates, sales.COUNTRY_CANCELLATION_RATES_SQL),
+    (batch_jobs.product_return_rates, sales.PRODUCT_RETURN_RATES_SQL),
+    (batch_jobs.late_lines_report, audits.LATE_LINES_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SILVER_CASES, ids=[c[0].__name__ for c in SILVER_CASES])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_silver_analytics_match_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, data_dir), duckdb_query(data_dir, sql, ["invoice_lines"]))

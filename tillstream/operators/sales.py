@@ -295,3 +295,53 @@ def approx_top_products(silver: DataFrame, min_share: float = 0.01) -> DataFrame
     n = coded.agg(F.count(F.lit(1))).scalar()
     counts = coded.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
     return counts.where(F.col("est_lines") >= F.lit(min_share) * n)
+
+
+# Reference SQL (DuckDB dialect) over a table named invoice_lines, built on the
+# reference statement for silver. Tests compare the DataFrame jobs with these.
+
+
+def _on_silver(body: str) -> str:
+    from tillstream.operators.curate import SILVER_CURATE_SQL
+
+    return f"WITH silver AS ({SILVER_CURATE_SQL}) {body}"
+
+
+_MONEY = "CAST(round(sum(CAST({} AS DECIMAL(38,10))), 2) AS DOUBLE)"
+
+PRODUCT_REVENUE_BY_CODE_SQL = _on_silver(
+    f"""SELECT product_id, count(*) AS line_count, sum(quantity) AS units, {_MONEY.format('revenue')} AS revenue,
+           count(DISTINCT product_name) AS name_count
+    FROM silver WHERE product_id IS NOT NULL GROUP BY product_id"""
+)
+
+NET_GROSS_REVENUE_BY_MONTH_SQL = _on_silver(
+    f"""SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+           {_MONEY.format("CASE WHEN transaction_status = 'COMPLETED' THEN revenue END")} AS completed_revenue,
+           {_MONEY.format("CASE WHEN transaction_status = 'RETURN' THEN revenue END")} AS return_revenue,
+           {_MONEY.format("CASE WHEN transaction_status = 'CANCELLED' THEN revenue END")} AS cancelled_revenue,
+           {_MONEY.format('revenue')} AS net_revenue
+    FROM silver WHERE transaction_date IS NOT NULL GROUP BY 1, 2"""
+)
+
+COUNTRY_CANCELLATION_RATES_SQL = _on_silver(
+    f"""SELECT country, count(DISTINCT transaction_id) AS invoice_count,
+           count(DISTINCT CASE WHEN starts_with(transaction_id, 'C') THEN transaction_id END) AS cancelled_invoices,
+           CASE WHEN count(DISTINCT transaction_id) > 0 THEN
+             count(DISTINCT CASE WHEN starts_with(transaction_id, 'C') THEN transaction_id END)
+             / count(DISTINCT transaction_id) END AS cancellation_rate,
+           {_MONEY.format("CASE WHEN transaction_status = 'CANCELLED' THEN revenue END")} AS cancelled_revenue
+    FROM silver WHERE country IS NOT NULL GROUP BY country"""
+)
+
+PRODUCT_RETURN_RATES_SQL = _on_silver(
+    """SELECT product_id,
+           coalesce(sum(CASE WHEN transaction_status = 'COMPLETED' AND quantity > 0 THEN quantity END), 0) AS sold_units,
+           coalesce(-sum(CASE WHEN transaction_status = 'RETURN' THEN quantity END), 0) AS returned_units,
+           coalesce(-sum(CASE WHEN transaction_status = 'CANCELLED' AND quantity < 0 THEN quantity END), 0)
+             AS cancelled_units,
+           CASE WHEN coalesce(sum(CASE WHEN transaction_status = 'COMPLETED' AND quantity > 0 THEN quantity END), 0) <> 0
+             THEN coalesce(-sum(CASE WHEN transaction_status = 'RETURN' THEN quantity END), 0)
+                  / sum(CASE WHEN transaction_status = 'COMPLETED' AND quantity > 0 THEN quantity END) END AS return_rate
+    FROM silver WHERE product_id IS NOT NULL GROUP BY product_id"""
+)
