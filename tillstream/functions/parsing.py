@@ -81,3 +81,16 @@ def canonical_customer_id(c: Column | str) -> Column:
     number = F.when(core.rlike(_DECIMAL_NUMBER), core).try_cast("decimal(38,10)")
     whole = number.isNotNull() & (number == F.floor(number))
     return F.when(whole, number.try_cast("decimal(38,0)").cast("string")).otherwise(trim_spaces(c))
+
+
+def canonical_customer_sql(expr: str) -> str:
+    """The canonical customer id rule as a DuckDB expression over the SQL expression ``expr``.
+
+    Used by reference SQL in tests; it states the rule of ``canonical_customer_id``.
+    """
+    core = f"trim({expr}, ' ' || chr(9))"
+    number = f"TRY_CAST(CASE WHEN regexp_full_match({core}, '{_DECIMAL_NUMBER[1:-1]}') THEN {core} END AS DECIMAL(38,10))"
+    return (
+        f"CASE WHEN {number} IS NOT NULL AND {number} = floor({number}) "
+        f"THEN CAST(CAST({number} AS DECIMAL(38,0)) AS VARCHAR) ELSE trim({expr}, ' ') END"
+    )

@@ -345,3 +345,29 @@ PRODUCT_RETURN_RATES_SQL = _on_silver(
                   / sum(CASE WHEN transaction_status = 'COMPLETED' AND quantity > 0 THEN quantity END) END AS return_rate
     FROM silver WHERE product_id IS NOT NULL GROUP BY product_id"""
 )
+
+
+def _customer_sql(expr: str) -> str:
+    from tillstream.functions.parsing import canonical_customer_sql
+
+    return canonical_customer_sql(expr)
+
+
+CANONICAL_CUSTOMER_ID_SQL = f"""
+SELECT raw_customer_id, {_customer_sql('raw_customer_id')} AS canonical_customer_id
+FROM (SELECT DISTINCT CustomerID AS raw_customer_id FROM invoice_lines WHERE CustomerID IS NOT NULL) t
+"""
+
+DAILY_REVENUE_SQL = _on_silver(
+    f"""SELECT transaction_date, count(*) AS line_count, count(DISTINCT transaction_id) AS invoice_count,
+           count(DISTINCT {_customer_sql('customer_id')}) AS customer_count, {_MONEY.format('revenue')} AS revenue
+    FROM silver WHERE transaction_date IS NOT NULL GROUP BY transaction_date"""
+)
+
+CUSTOMER_REVENUE_SUMMARY_SQL = _on_silver(
+    f"""SELECT customer_id, count(DISTINCT transaction_id) AS invoice_count, count(*) AS line_count,
+           {_MONEY.format('revenue')} AS revenue, min(transaction_date) AS first_purchase,
+           max(transaction_date) AS last_purchase, count(DISTINCT country) AS country_count
+    FROM (SELECT * REPLACE ({_customer_sql('customer_id')} AS customer_id) FROM silver) s
+    WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+)
