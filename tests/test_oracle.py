@@ -54,6 +54,11 @@ SILVER_CASES = [
     (batch_jobs.country_cancellation_rates, sales.COUNTRY_CANCELLATION_RATES_SQL),
     (batch_jobs.product_return_rates, sales.PRODUCT_RETURN_RATES_SQL),
     (batch_jobs.late_lines_report, audits.LATE_LINES_REPORT_SQL),
+    (batch_jobs.standardize_lines, curate.STANDARDIZE_LINES_SQL),
+    (batch_jobs.coerce_line_types, curate.COERCE_LINE_TYPES_SQL),
+    (batch_jobs.valid_lines, curate.FILTER_VALID_LINES_SQL),
+    (batch_jobs.dedup_invoice_lines, curate.DEDUP_INVOICE_LINES_SQL),
+    (batch_jobs.derive_line_measures, curate.DERIVE_LINE_MEASURES_SQL),
     (batch_jobs.canonical_customer_ids, sales.CANONICAL_CUSTOMER_ID_SQL),
     (batch_jobs.daily_revenue, sales.DAILY_REVENUE_SQL),
     (batch_jobs.customer_revenue_summary, sales.CUSTOMER_REVENUE_SUMMARY_SQL),

@@ -155,36 +155,59 @@ _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 _NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 _ISO_TIME = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?'"
 
-SILVER_CURATE_SQL = f"""
-WITH std AS (
+_STANDARD_SQL = """
   SELECT NULLIF(InvoiceNo, '') AS transaction_id, NULLIF(StockCode, '') AS product_id,
-         NULLIF(Description, '') AS product_name, trim(NULLIF(Quantity, ''), {_WS}) AS q,
-         trim(NULLIF(UnitPrice, ''), {_WS}) AS p, NULLIF(CustomerID, '') AS c,
-         NULLIF(InvoiceDate, '') AS t, NULLIF(Country, '') AS country, ingestion_date
-  FROM invoice_lines
-), typed AS (
+         NULLIF(Description, '') AS product_name, NULLIF(Quantity, '') AS quantity_text,
+         NULLIF(UnitPrice, '') AS unit_price_text, NULLIF(CustomerID, '') AS customer_text,
+         NULLIF(InvoiceDate, '') AS timestamp_text, NULLIF(Country, '') AS country, ingestion_date
+  FROM invoice_lines"""
+
+_TYPED_SQL = f"""
   SELECT transaction_id, product_id, product_name,
-         CASE WHEN regexp_full_match(q, {_NUMBER}) THEN TRY_CAST(trunc(TRY_CAST(q AS DOUBLE)) AS INTEGER) END AS quantity,
-         CASE WHEN regexp_full_match(p, {_NUMBER}) AND isfinite(TRY_CAST(p AS DOUBLE)) THEN TRY_CAST(p AS DOUBLE) END
-           AS unit_price,
-         trim(c, ' ') AS customer_id,
-         CASE WHEN regexp_full_match(t, {_ISO_TIME}) THEN TRY_CAST(t AS TIMESTAMP) END AS transaction_timestamp,
+         CASE WHEN regexp_full_match(trim(quantity_text, {_WS}), {_NUMBER})
+              THEN TRY_CAST(trunc(TRY_CAST(trim(quantity_text, {_WS}) AS DOUBLE)) AS INTEGER) END AS quantity,
+         CASE WHEN regexp_full_match(trim(unit_price_text, {_WS}), {_NUMBER})
+                   AND isfinite(TRY_CAST(trim(unit_price_text, {_WS}) AS DOUBLE))
+              THEN TRY_CAST(trim(unit_price_text, {_WS}) AS DOUBLE) END AS unit_price,
+         trim(customer_text, ' ') AS customer_id,
+         CASE WHEN regexp_full_match(timestamp_text, {_ISO_TIME}) THEN TRY_CAST(timestamp_text AS TIMESTAMP) END
+           AS transaction_timestamp,
          country, ingestion_date
-  FROM std
-), ranked AS (
-  SELECT *, row_number() OVER (
-           PARTITION BY ingestion_date, transaction_id, product_id
-           ORDER BY transaction_timestamp ASC NULLS LAST, quantity ASC NULLS LAST, unit_price ASC NULLS LAST,
-                    customer_id ASC NULLS LAST, product_name ASC NULLS LAST, country ASC NULLS LAST) AS rn
-  FROM typed
-  WHERE unit_price > 0 AND customer_id IS NOT NULL
+  FROM std"""
+
+_VALID_SQL = "SELECT * FROM typed WHERE unit_price > 0 AND customer_id IS NOT NULL"
+
+_DEDUP_SQL = """
+  SELECT transaction_id, product_id, product_name, quantity, unit_price, customer_id, transaction_timestamp, country,
+         ingestion_date
+  FROM (SELECT *, row_number() OVER (
+                    PARTITION BY ingestion_date, transaction_id, product_id
+                    ORDER BY transaction_timestamp ASC NULLS LAST, quantity ASC NULLS LAST, unit_price ASC NULLS LAST,
+                             customer_id ASC NULLS LAST, product_name ASC NULLS LAST, country ASC NULLS LAST) AS rn
+        FROM valid) ranked
+  WHERE rn = 1"""
+
+_MEASURED_SQL = """
+  SELECT *,
+         CASE WHEN starts_with(transaction_id, 'C') THEN 'CANCELLED' WHEN quantity < 0 THEN 'RETURN'
+              ELSE 'COMPLETED' END AS transaction_status,
+         quantity * unit_price AS revenue,
+         CAST(transaction_timestamp AS DATE) AS transaction_date,
+         CAST(year(transaction_timestamp) * 10000 + month(transaction_timestamp) * 100 + day(transaction_timestamp)
+              AS INTEGER) AS date_key
+  FROM dedup"""
+
+_CHAIN = f"WITH std AS ({_STANDARD_SQL}), typed AS ({_TYPED_SQL}), valid AS ({_VALID_SQL}), dedup AS ({_DEDUP_SQL}), measured AS ({_MEASURED_SQL})"
+
+STANDARDIZE_LINES_SQL = f"{_CHAIN} SELECT * FROM std"
+COERCE_LINE_TYPES_SQL = f"{_CHAIN} SELECT * FROM typed"
+FILTER_VALID_LINES_SQL = f"{_CHAIN} SELECT * FROM valid"
+DEDUP_INVOICE_LINES_SQL = f"{_CHAIN} SELECT * FROM dedup"
+DERIVE_LINE_MEASURES_SQL = (
+    f"{_CHAIN} SELECT transaction_id, product_id, product_name, quantity, unit_price, customer_id, "
+    "transaction_timestamp, country, ingestion_date, transaction_status, revenue, transaction_date, date_key FROM measured"
+)
+SILVER_CURATE_SQL = (
+    f"{_CHAIN} SELECT transaction_id, product_id, product_name, quantity, unit_price, customer_id, "
+    "transaction_timestamp, country, transaction_status, revenue, transaction_date, ingestion_date FROM measured"
 )
-SELECT transaction_id, product_id, product_name, quantity, unit_price, customer_id, transaction_timestamp, country,
-       CASE WHEN starts_with(transaction_id, 'C') THEN 'CANCELLED' WHEN quantity < 0 THEN 'RETURN'
-            ELSE 'COMPLETED' END AS transaction_status,
-       quantity * unit_price AS revenue,
-       CAST(transaction_timestamp AS DATE) AS transaction_date,
-       ingestion_date
-FROM ranked
-WHERE rn = 1
-"""
