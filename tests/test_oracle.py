@@ -59,6 +59,12 @@ SILVER_CASES = [
     (batch_jobs.valid_lines, curate.FILTER_VALID_LINES_SQL),
     (batch_jobs.dedup_invoice_lines, curate.DEDUP_INVOICE_LINES_SQL),
     (batch_jobs.derive_line_measures, curate.DERIVE_LINE_MEASURES_SQL),
+    (batch_jobs.invoice_summary, sales.INVOICE_SUMMARY_SQL),
+    (batch_jobs.basket_size_distribution, sales.BASKET_SIZE_DISTRIBUTION_SQL),
+    (batch_jobs.top_customers, sales.TOP_CUSTOMERS_SQL),
+    (batch_jobs.duplicate_lines_report, audits.DUPLICATE_LINES_REPORT_SQL),
+    (batch_jobs.resent_lines_audit, audits.RESENT_LINES_AUDIT_SQL),
+    (batch_jobs.dim_date_load, audits.DIM_DATE_LOAD_SQL),
     (batch_jobs.canonical_customer_ids, sales.CANONICAL_CUSTOMER_ID_SQL),
     (batch_jobs.daily_revenue, sales.DAILY_REVENUE_SQL),
     (batch_jobs.customer_revenue_summary, sales.CUSTOMER_REVENUE_SUMMARY_SQL),
@@ -70,3 +76,10 @@ SILVER_CASES = [
 def test_silver_analytics_match_reference_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), duckdb_query(data_dir, sql, ["invoice_lines"]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batch_completeness_matches_reference_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    expected = duckdb_query(data_dir, audits.BATCH_COMPLETENESS_AUDIT_SQL, ["load_runs", "invoice_lines", "export_files"])
+    assert_same_rows(batch_jobs.batch_completeness_audit(spark, data_dir), expected)

@@ -371,3 +371,28 @@ CUSTOMER_REVENUE_SUMMARY_SQL = _on_silver(
     FROM (SELECT * REPLACE ({_customer_sql('customer_id')} AS customer_id) FROM silver) s
     WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 )
+
+INVOICE_SUMMARY_SQL = _on_silver(
+    f"""SELECT ingestion_date, transaction_id, count(*) AS line_count, sum(quantity) AS total_quantity,
+           {_MONEY.format('revenue')} AS revenue, count(*) FILTER (WHERE transaction_status = 'RETURN') AS return_lines,
+           starts_with(transaction_id, 'C') AS cancelled, min(transaction_timestamp) AS first_timestamp,
+           min({_customer_sql('customer_id')}) AS customer_id, min(country) AS country
+    FROM silver WHERE transaction_id IS NOT NULL GROUP BY ingestion_date, transaction_id"""
+)
+
+BASKET_SIZE_DISTRIBUTION_SQL = _on_silver(
+    """SELECT CAST(basket_size AS INTEGER) AS basket_size, count(*) AS invoice_count,
+           CAST(round(sum(s), 2) AS DOUBLE) AS revenue
+    FROM (SELECT count(DISTINCT product_id) AS basket_size, sum(CAST(revenue AS DECIMAL(38,10))) AS s
+          FROM silver WHERE transaction_id IS NOT NULL AND NOT starts_with(transaction_id, 'C')
+          GROUP BY ingestion_date, transaction_id) i
+    GROUP BY 1"""
+)
+
+TOP_CUSTOMERS_SQL = (
+    CUSTOMER_REVENUE_SUMMARY_SQL.replace("WITH silver AS", "WITH summary AS (WITH silver AS", 1)
+    + """)
+    SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, customer_id ASC) AS INTEGER) AS rank,
+           customer_id, revenue, invoice_count
+    FROM summary ORDER BY revenue DESC NULLS LAST, customer_id ASC LIMIT 10"""
+)
