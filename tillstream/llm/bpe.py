@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters that the split pattern's ``\s`` matches (Unicode White_Space).
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_END = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 _LONG_RUN = re.compile(f"[{_SPACE}]{{4096,}}")
 _PART_CHARS = 32_768

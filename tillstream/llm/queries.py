@@ -7,10 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import bpe, mixing, secret_scan, simhash, toxicity
+from tillstream.llm import bpe, html_text, mixing, neighbours, packing, secret_scan, simhash, topk, toxicity, url_filter
 from tillstream.sources.tables import read_table
 
 
+#: Hosts and paths with a known verdict; every other URL is judged by its likeness to these.
+URL_RULES = [
+    url_filter.UrlRule("allow", "com"),
+    url_filter.UrlRule("block", "example.com", "/en/"),
+    url_filter.UrlRule("allow", "www.example.com", "/en/"),
+    url_filter.UrlRule("block", "net", "/es/"),
+    url_filter.UrlRule("block", "net", "/fr/"),
+]
+
+
 def default_ranks() -> bytes:
     """The rank file that the environment's tokenizer folder holds."""
     return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
@@ -28,6 +38,22 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token rows of 2,048 ids."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), default_ranks())
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others of largest quantised inner product."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return topk.top_inner_products(rows, rows.where("vec_id % 50 = 0"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's URL with the rule or model verdict on it."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, keep=["page_id"])
+
+
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, spans and digests of the secrets in each document."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), keep=["doc_id"])
@@ -50,6 +76,18 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, its five nearest others by cosine, from the posting-list index."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page and its length in code points."""
+    texts = html_text.extract_main_text(read_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
     """Severity model fitted on the labelled documents."""
     return toxicity.fit_severity(
