@@ -94,15 +94,20 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     # combined before the shuffle: a signature costs one row a task, however many fingerprints share it
     buckets = stored(
         signed.groupBy("place", "rest")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"), F.bit_xor("fp").alias("all"))
         .where("n > 1"),
         "signature-buckets",
     )
-    members = stored(signed.join(buckets.where("n > 2").select("place", "rest", "n"), ["place", "rest"]), "bucket-members")
+    # the exclusive or of three members gives the one between the smallest and the largest
+    third = F.expr("`all` ^ a ^ b")
+    of_three = buckets.where("n = 3").select(F.explode(F.array(F.struct("a", third.alias("b")), F.struct(third.alias("a"), "b"))).alias("p"))
+    # stored: its measured size decides whether the signatures must be shuffled once more
+    larger = stored(buckets.where("n > 3").select("place", "rest", "n"), "larger-buckets")
+    members = stored(signed.join(larger, ["place", "rest"]), "bucket-members")
     few = members.where(F.col("n") <= _SMALL_BUCKET).select("place", "rest", "fp")
     compared = few.withColumnRenamed("fp", "a").join(few.withColumnRenamed("fp", "b"), ["place", "rest"]).where("a < b")
     links = (
-        buckets.where("n = 2").select("a", "b")
+        buckets.where("n <= 3").select("a", "b").unionByName(of_three.select("p.a", "p.b"))
         .unionByName(compared.select("a", "b"))
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     )

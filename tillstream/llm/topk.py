@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.shared import stored
 
-_ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
-
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``(id, vec)`` with double components; rows with a null id, a null vector, or a null or non-finite component are left out."""
@@ -47,7 +45,8 @@ class BitSlicedBlock:
         self.words = -(-self.rows // 64)
         padded = np.zeros((*packed.shape[:2], self.words * 8), dtype=np.uint8)
         padded[:, :, : packed.shape[2]] = packed
-        self.slices = padded.view(np.uint64)  # attributes x bits x words
+        slices = padded.view(np.uint64)
+        self.slices = np.stack([slices, ~slices])  # plain and complement x attributes x bits x words
 
     def scores(self, query: np.ndarray) -> tuple[np.ndarray, int]:
         """Score bitmaps (least significant first) and the constant to add to their numbers.
@@ -56,7 +55,7 @@ class BitSlicedBlock:
         that only positive numbers are added.
         """
         weight = np.abs(query)
-        flip = np.where(query < 0, _ONES, np.uint64(0))
+        flip = (query < 0).astype(int)
         top = (1 << self.bits) - 1
         shift = int(self.low * query.sum() + (query[query < 0]).sum() * top)
         columns: list[list[np.ndarray]] = []
@@ -65,7 +64,7 @@ class BitSlicedBlock:
             for b in range(self.bits):
                 while len(columns) <= bit + b:
                     columns.append([])
-                columns[bit + b].append(self.slices[chosen, b] ^ flip[chosen, None])
+                columns[bit + b].append(self.slices[flip[chosen], chosen, b])
         result, carried = [], np.empty((0, self.words), dtype=np.uint64)
         place = 0
         while place < len(columns) or len(carried):
