@@ -51,12 +51,10 @@ def repetition_rates(sizes: DataFrame, targets: dict[str, float] | None, temperi
         listed = [F.when(F.col("source") == name, F.lit(float(weight))) for name, weight in targets.items()]
         wanted = F.coalesce(*listed, F.lit(0.0))
     weighted = sizes.where("size > 0").withColumn("wanted", wanted)
-    totals = weighted.agg(F.sum("size").alias("all_size"), F.sum("wanted").alias("all_wanted"))
-    share = F.try_divide(F.col("wanted"), F.col("all_wanted"))
-    # one row of totals joins the few source rows by a constant key
-    return weighted.withColumn("one", F.lit(1)).join(totals.withColumn("one", F.lit(1)), "one").select(
-        "source", F.coalesce(share * F.col("all_size") / F.col("size"), F.lit(0.0)).alias("rate")
-    )
+    all_size, all_wanted = weighted.agg(F.sum("size"), F.sum("wanted")).first()
+    if not all_wanted:
+        return weighted.select("source", F.lit(0.0).alias("rate"))
+    return weighted.select("source", (F.col("wanted") * F.lit(all_size / all_wanted) / F.col("size")).alias("rate"))
 
 
 def mix_sources(
@@ -76,7 +74,9 @@ def mix_sources(
     that holds nothing else keeps each of them once. Equal rows are repeated
     equally often.
     """
-    sizes = docs.groupBy(docs[source_col].alias("source")).agg(F.sum(F.length(docs[text_col])).cast("double").alias("size"))
+    sizes = stored(
+        docs.groupBy(docs[source_col].alias("source")).agg(F.sum(F.length(docs[text_col])).cast("double").alias("size")), "source-sizes"
+    )
     rates = repetition_rates(sizes, targets, tempering)
     # stored: its measured size decides whether the join below broadcasts it
     steps = stored(

@@ -48,7 +48,8 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
         )
         for r in rules
     ]
-    best = F.array_max(F.array(*fits))
+    none = F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
+    best = F.array_max(F.array(none, *fits))
     return F.when(best.isNotNull(), F.struct(best["rule"].alias("rule"), best["verdict"].alias("verdict")))
 
 
