@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -82,10 +81,15 @@ class BpeCodec:
         return self._words.decode_bytes(ids.tolist())
 
 
-@lru_cache(maxsize=2)
+_CODECS: dict[bytes, BpeCodec] = {}
+
+
 def load_codec(rank_file: bytes) -> BpeCodec:
-    """One codec for each rank file and Python worker."""
-    return BpeCodec(rank_file)
+    """The codec of ``rank_file``, kept for the next batch."""
+    if rank_file not in _CODECS:
+        _CODECS.clear()
+        _CODECS[rank_file] = BpeCodec(rank_file)
+    return _CODECS[rank_file]
 
 
 def read_ranks(path: str) -> bytes:
