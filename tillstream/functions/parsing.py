@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("NA", "N/A", "NULL", "null", "NaN", "nan", "None", "#N/A", "n/a", "<NA>")
 
 # A plain decimal number: sign, digits, optional point and fraction, optional exponent.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # yyyy-MM-dd, optionally followed by a space or T and HH:mm[:ss[.fraction]].
-_LOCAL_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+_LOCAL_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
 # Surrounding white space that number parsing ignores.
 _WHITESPACE = " \t\n\r\f\u000b"
 _SPACES_TABS = " \t"
@@ -47,8 +47,11 @@ def _number_text(c: Column) -> Column:
 
 def parse_quantity(c: Column | str) -> Column:
     """Decimal text truncated toward zero to a 32-bit int ('6.7' -> 6, '3e10' -> NULL)."""
-    exact = _number_text(_col(c)).try_cast("decimal(38,10)")
-    return exact.try_cast("int")
+    text = _number_text(_col(c))
+    # without an exponent, the digits before the point are the number cut toward zero
+    whole = F.regexp_extract(text, r"^[+-]?[0-9]*", 0)
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(text.rlike("[eE]"), text.try_cast("decimal(38,10)").try_cast("int")).when(text.isNotNull(), plain)
 
 
 def parse_price(c: Column | str) -> Column:
@@ -78,9 +81,13 @@ def canonical_customer_id(c: Column | str) -> Column:
     """
     c = _col(c)
     core = F.btrim(c, F.lit(_SPACES_TABS))
-    number = F.when(core.rlike(_DECIMAL_NUMBER), core).try_cast("decimal(38,10)")
-    whole = number.isNotNull() & (number == F.floor(number))
-    return F.when(whole, number.try_cast("decimal(38,0)").cast("string")).otherwise(trim_spaces(c))
+    number = F.when(core.rlike(r"^[^eE]*[eE]") & core.rlike(_DECIMAL_NUMBER), core).try_cast("decimal(38,10)")
+    scaled = F.when(number == F.floor(number), number.try_cast("decimal(38,0)").cast("string"))
+    # without an exponent the text itself tells whether the number is whole, however long it is
+    plain = core.rlike(r"^[+-]?([0-9]+\.?0*|\.0+)\z")
+    digits = F.regexp_extract(core, r"^[+-]?0*([0-9]*)", 1)
+    signed = F.when(digits == "", F.lit("0")).when(core.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    return F.when(plain, signed).otherwise(F.coalesce(scaled, trim_spaces(c)))
 
 
 def canonical_customer_sql(expr: str) -> str:
@@ -89,7 +96,7 @@ def canonical_customer_sql(expr: str) -> str:
     Used by reference SQL in tests; it states the rule of ``canonical_customer_id``.
     """
     core = f"trim({expr}, ' ' || chr(9))"
-    number = f"TRY_CAST(CASE WHEN regexp_full_match({core}, '{_DECIMAL_NUMBER[1:-1]}') THEN {core} END AS DECIMAL(38,10))"
+    number = f"TRY_CAST(CASE WHEN regexp_full_match({core}, '{_DECIMAL_NUMBER[1:-2]}') THEN {core} END AS DECIMAL(38,10))"
     return (
         f"CASE WHEN {number} IS NOT NULL AND {number} = floor({number}) "
         f"THEN CAST(CAST({number} AS DECIMAL(38,0)) AS VARCHAR) ELSE trim({expr}, ' ') END"

@@ -1,62 +1,53 @@
 """Weekly demand forecast per product code for stock planning.
 
 Units sold per product and ISO week (Monday start) come from completed
-silver lines. Weeks without sales inside a product's history count as zero,
-so a slow seller is not overestimated. The forecast for each of the next
-``horizon`` weeks is a level plus a damped trend:
+silver lines. A product's history runs from its first sale to the last week in
+the data; weeks without sales count as zero, so a slow seller is not
+overestimated. The forecast for each of the next ``horizon`` weeks is a level
+plus a damped trend:
 
-* level: exponentially weighted mean of the last ``window`` weeks
-  (weight ``alpha * (1 - alpha) ** age``, normalised),
-* trend: mean weekly change over the same weeks, damped by ``phi ** h``,
+* level: exponentially weighted mean of all weeks of the history
+  (weight ``(1 - alpha) ** age``, normalised),
+* trend: mean weekly change over the history, damped by ``phi ** h``,
 
-floored at zero. Everything is a grouped aggregation or a window over one
-product's weekly series (a few dozen rows), so the job scales with the
-number of products, not with a single task.
+floored at zero. Weeks without sales add nothing to the sums, so only weeks
+with sales are aggregated and the weights of all weeks have a closed form.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.schemas import STATUS_COMPLETED
 
 
 def weekly_units(silver: DataFrame) -> DataFrame:
-    """Units per (product, week start) with zero-filled gaps up to the last week in the data."""
+    """Units per product and week start, for weeks with sales."""
     lines = silver.where(
         (F.col("transaction_status") == STATUS_COMPLETED)
         & F.col("product_id").isNotNull()
         & F.col("transaction_date").isNotNull()
         & F.col("quantity").isNotNull()
     )
-    weekly = lines.groupBy("product_id", F.date_trunc("week", "transaction_date").cast("date").alias("week")).agg(
+    return lines.groupBy("product_id", F.date_trunc("week", "transaction_date").cast("date").alias("week")).agg(
         F.sum("quantity").cast("long").alias("units")
     )
-    last_week = weekly.agg(F.max("week")).scalar()
-    spans = weekly.groupBy("product_id").agg(F.min("week").alias("_first"))
-    grid = spans.select(
-        "product_id", F.explode(F.sequence("_first", F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week")
-    )
-    return grid.join(weekly, ["product_id", "week"], "left").fillna(0, ["units"])
 
 
-def weekly_demand_forecast(
-    silver: DataFrame, horizon: int = 4, window: int = 8, alpha: float = 0.3, phi: float = 0.8
-) -> DataFrame:
+def weekly_demand_forecast(silver: DataFrame, horizon: int = 4, alpha: float = 0.3, phi: float = 0.8) -> DataFrame:
     """Forecast units for each product code and each of the next ``horizon`` weeks."""
-    series = weekly_units(silver)
-    newest_first = Window.partitionBy("product_id").orderBy(F.desc("week"))
-    recent = series.withColumn("_age", F.row_number().over(newest_first) - 1).where(F.col("_age") < window)
-    weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("_age"))
-    by_age = Window.partitionBy("product_id").orderBy("_age")
-    recent = recent.withColumn("_change", F.col("units") - F.lead("units").over(by_age))
-    summary = recent.groupBy("product_id").agg(
-        F.max("week").alias("last_week"),
-        F.count(F.lit(1)).alias("history_weeks"),
-        (F.sum(weight * F.col("units")) / F.sum(weight)).alias("level"),
-        F.coalesce(F.avg("_change"), F.lit(0.0)).alias("trend"),
-        F.max_by("units", "week").alias("last_week_units"),
+    weekly = weekly_units(silver).checkpoint(eager=True)
+    last_week = F.lit(weekly.agg(F.max("week")).scalar())
+    age = F.datediff(last_week, "week") / 7
+    weeks = F.datediff(last_week, F.min("week")) / 7 + 1
+    newest = F.coalesce(F.sum(F.when(F.col("week") == last_week, F.col("units"))), F.lit(0))
+    summary = weekly.groupBy("product_id").agg(
+        last_week.alias("last_week"),
+        weeks.alias("history_weeks"),
+        (F.sum(F.pow(F.lit(1 - alpha), age) * F.col("units")) * alpha / (1 - F.pow(F.lit(1 - alpha), weeks))).alias("level"),
+        F.when(weeks > 1, (newest - F.min_by("units", "week")) / (weeks - 1)).otherwise(0.0).alias("trend"),
+        newest.alias("last_week_units"),
     )
     steps = summary.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     damped = F.aggregate(

@@ -54,8 +54,12 @@ def _nearest(centers: list[tuple[float, ...]]):
     return best
 
 
-def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_steps: int = 100) -> DataFrame:
-    """Assign each customer to one of ``k`` segments at a fixed point of Lloyd's algorithm."""
+def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_steps: int = 10_000) -> DataFrame:
+    """Assign each customer to one of ``k`` segments at a fixed point of Lloyd's algorithm.
+
+    Steps go on until no customer changes segment; a run that has not got there
+    after ``max_steps`` raises an error instead of returning.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -72,10 +76,11 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_steps: i
         new = [None] * k
         for row in means:
             new[row["segment"]] = tuple(float(row[f]) for f in FEATURES)
-        if new == centers:
-            break
+        settled = features.where(_nearest(centers) != _nearest(new)).isEmpty()
         centers = new
-    return features.withColumn("segment", _nearest(centers).cast("int"))
+        if settled:
+            return features.withColumn("segment", _nearest(centers).cast("int"))
+    raise RuntimeError(f"k-means segments still change after {max_steps} steps")
 
 
 def customer_segments(silver: DataFrame, k: int = 4) -> DataFrame:

@@ -103,7 +103,9 @@ class Warehouse:
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def _with_base(self, name: str, schema: T.StructType) -> DataFrame:
@@ -203,9 +205,9 @@ class Warehouse:
         current = self._partition("fact_sales", STORED_FACT_SCHEMA, batch)
         if mode == "replace":
             removed = F.lit(True) if replace_all_files else F.col("source_file").eqNullSafe(F.lit(source_file))
-            kept = current.where(~removed)
+            kept, replaced = current.where(~removed), current.where(removed)
         else:
-            kept = current
+            kept, replaced = current, current.limit(0)
         if "fact_sales" not in self._base_max:
             base = self.base.get("fact_sales")
             self._base_max["fact_sales"] = dimensions.max_key(base, "sales_key") if base is not None else 0
@@ -218,7 +220,11 @@ class Warehouse:
         resolved = facts.resolve_line_keys(silver, self.products(), self.customers(), self.countries()).checkpoint(
             eager=True
         )
-        new = facts.number_facts(facts.fact_candidates(resolved), start).withColumn(
+        candidates = facts.fact_candidates(resolved)
+        first, last, loaded = replaced.agg(F.min("sales_key"), F.max("sales_key"), F.count("sales_key")).first()
+        if loaded and last - first + 1 == loaded and candidates.count() <= loaded:
+            start = first - 1  # a reload takes its own keys again, so unchanged facts keep theirs
+        new = facts.number_facts(candidates, start).withColumn(
             "source_file", F.lit(source_file).cast("string")
         )
         self._rewrite_partition("fact_sales", STORED_FACT_SCHEMA, batch, kept.unionByName(new))
@@ -239,8 +245,10 @@ class Warehouse:
         Returns the batch dates that were rewritten; a second run finds none.
         """
         stored = self.own_facts()
-        values = [c for c in STORED_FACT_SCHEMA.fieldNames() if c != "sales_key"]
-        groups = stored.groupBy(*values).agg(F.min("sales_key").alias("sales_key"), F.count(F.lit(1)).alias("_n"))
+        values = [c for c in STORED_FACT_SCHEMA.fieldNames() if c not in ("sales_key", "source_file")]
+        groups = stored.groupBy(*values).agg(
+            F.min("sales_key").alias("sales_key"), F.min_by("source_file", "sales_key").alias("source_file"), F.count(F.lit(1)).alias("_n")
+        )
         affected = [r[0] for r in groups.where("_n > 1").select("ingestion_date").distinct().collect()]
         for batch in affected:
             kept = groups.where(F.col("ingestion_date") == F.lit(batch)).select(*STORED_FACT_SCHEMA.fieldNames())

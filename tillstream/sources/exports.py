@@ -29,12 +29,15 @@ cloudpickle.register_pickle_by_value(tillstream)
 CSV_SUFFIX = ".csv"
 WORKBOOK_SUFFIX = ".xlsx"
 
-# One CSV record: a run of quoted sections ("" escapes a quote) and unquoted
-# characters other than line breaks. Possessive quantifiers keep the match
-# linear on long fields.
-_CSV_RECORD = r'(?:"(?:[^"]++|"")*+"?|[^"\r\n]++)++'
-# One field of a record: a quoted section or text up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# Inside of a quoted field ("" stands for one quote). A quote opens a field only
+# at the field's start; anywhere else it is text. Possessive quantifiers keep
+# the match linear on long fields.
+_QUOTED = r'"((?:[^"]++|"")*+)"?'
+_RECORD_FIELD = r'(?:"(?:[^"]++|"")*+"?[^,\r\n]*+|[^,\r\n]*+)'
+# One CSV record: fields between commas, up to a line break outside quotes; blank lines are none.
+_CSV_RECORD = rf'(?=[^\r\n]){_RECORD_FIELD}(?:,{_RECORD_FIELD})*+'
+# One field of a record that has a comma put before it, so that each match takes one comma.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 
 SCAN_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("record_number", T.LongType())]
@@ -81,18 +84,19 @@ def _csv_records(csv_files: DataFrame) -> DataFrame:
 
 def _parse_csv_record(record: Column) -> Column:
     """A CSV record as an array of its fields, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(record, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
-        inner = F.substring(f, F.lit(2), F.length(f) - 2)
-        return F.when(f.startswith('"') & (F.length(f) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+        inner = F.replace(F.regexp_extract(f, f"^{_QUOTED}", 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_extract(f, rf"(?s)^{_QUOTED}(.*)\z", 2)
+        return F.when(f.startswith('"'), F.concat(inner, after)).otherwise(f)
 
     return F.transform(raw, unquote)
 
 
 def _by_header(header: Column, fields: Column, name: str) -> Column:
     pos = F.array_position(header, F.lit(name))
-    return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+    return F.when(pos > 0, F.get(fields, pos.cast("int") - 1))
 
 
 def csv_export_scan(exports: DataFrame) -> DataFrame:
