@@ -1,7 +1,6 @@
 """Fact load: resolve silver lines to dimension keys and number the new facts.
 
-The reference design looked each line up with three point queries. Here the
-lookups are three equi-joins; adaptive query execution broadcasts a
+The lookups are three equi-joins, not point queries for each line; adaptive query execution broadcasts a
 dimension when its measured size is under the broadcast threshold and
 otherwise sort-merge joins it, splitting skewed keys (one wholesale
 customer, one dominant country) across tasks.

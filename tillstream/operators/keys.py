@@ -88,3 +88,20 @@ def count_smaller(
         .select(value_col, out_col)
     )
     return df.join(smaller, value_col, "left")
+
+
+def total_of_greater(df: DataFrame, value_col: str, num_partitions: int | None = None) -> DataFrame:
+    """``(value_col, total_greater)``: for each distinct value, the sum of all strictly greater ones with repeats."""
+    sums = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.sum(value_col).alias("_sum"))
+    ranged = (
+        sums.repartitionByRange(_partition_count(df, num_partitions), F.desc(value_col))
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    parts = ranged.groupBy(_PID).agg(F.sum("_sum").alias("_part")).collect()
+    earlier = [(p[0], sum((q[1] for q in parts if q[0] < p[0]), start=p[1] * 0)) for p in parts]
+    offsets = df.sparkSession.createDataFrame(earlier, f"{_PID} int, _before decimal(38,2)")
+    inside = Window.partitionBy(_PID).orderBy(F.desc(value_col)).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.join(F.broadcast(offsets), _PID).select(
+        value_col, (F.col("_before") + F.coalesce(F.sum("_sum").over(inside), F.lit(0))).alias("total_greater")
+    )

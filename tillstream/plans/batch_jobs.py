@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import canonical_customer_id
-from tillstream.operators import audits, curate, dimensions, facts, forecast, quality, reports, sales, segments
+from tillstream.operators import abc_classes, audits, curate, dimensions, facts, forecast, quality, reports, sales, segments
 from tillstream.sources.tables import read_table
 
 
@@ -317,6 +317,10 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.approx_top_products(_silver_checkpointed(spark, data_dir))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return abc_classes.product_abc_classes(_silver(spark, data_dir))
+
+
 def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(_silver_checkpointed(spark, data_dir))
 

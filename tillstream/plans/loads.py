@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators import quality
 from tillstream.plans.warehouse import Warehouse, parse_batch_date
-from tillstream.sources.bronze import bronze_lines, land_exports, read_bronze
+from tillstream.sources.bronze import bronze_lines, delivery_report, land_exports, read_bronze
 from tillstream.sources.tables import read_table
 
 
@@ -48,7 +48,7 @@ def daily_warehouse_load(
     land_exports(spark, day_files, warehouse.path("bronze"))
     landed = read_bronze(spark, warehouse.path("bronze")).where(F.col("ingestion_date") == F.lit(batch))
     new_facts = warehouse.load_batch(landed, batch, source_file=None, mode="replace", replace_all_files=True)
-    checks = warehouse.quality_checks()
+    checks = warehouse.record_quality(batch)
     if fail_on_quality:
         quality.enforce_quality_gate(checks)
     return new_facts
@@ -75,6 +75,26 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bronze(spark, root)
 
 
+def export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and repeated deliveries of every export file, numbered from 1 for each exact file name."""
+    first = read_table(spark, data_dir, "export_files").withColumn("delivery_id", F.lit(None).cast("long"))
+    again = read_table(spark, data_dir, "export_redeliveries")
+    columns = ["file_name", "batch_date", "received_at", "content", "delivery_id"]
+    both = first.select(*columns, F.lit(0).alias("round")).unionByName(again.select(*columns, F.lit(1).alias("round")))
+    order = Window.partitionBy("file_name").orderBy("round", "received_at", "delivery_id")
+    return both.withColumn("delivery_no", F.row_number().over(order))
+
+
+def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all deliveries round by round, and report on each; the report is stored beside the bronze table."""
+    root = work_root(spark, "ingest")
+    deliveries = export_deliveries(spark, data_dir)
+    delivery_report(deliveries).write.parquet(f"{root}/ingest_report")
+    for number in range(1, deliveries.agg(F.max("delivery_no")).first()[0] + 1 if not deliveries.isEmpty() else 1):
+        land_exports(spark, deliveries.where(F.col("delivery_no") == number), f"{root}/bronze")
+    return spark.read.parquet(f"{root}/ingest_report")
+
+
 def run_lines(spark: SparkSession, data_dir: str, source_file: str) -> DataFrame:
     """Bronze lines a run names: landed ``invoice_lines`` of that file, else the delivered export."""
     landed = read_table(spark, data_dir, "invoice_lines").where(F.col("source_file") == F.lit(source_file))

@@ -263,6 +263,12 @@ class Warehouse:
     def quality_checks(self) -> DataFrame:
         return quality.quality_checks(self.facts())
 
+    def record_quality(self, batch: dt.date) -> DataFrame:
+        """Run the four checks over all facts and store their results for ``batch``; returns them as stored."""
+        path = self._partition_path("quality_results", batch)
+        self.quality_checks().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def load_batch(
         self,
         lines: DataFrame,

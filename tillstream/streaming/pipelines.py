@@ -157,7 +157,8 @@ def start_late_window_revenue(
     Lines are typed and filtered as in curation (deduplication needs the
     whole batch and is left to the silver stream). Windows are emitted once
     the watermark passes their end, in append mode, so every written window
-    is final.
+    is final. The watermark moves after each trigger, so a trigger must hold
+    whole landed batches: lines of one batch then never make each other late.
     """
     typed = curate.filter_valid_lines(curate.coerce_line_types(curate.standardize_lines(lines)))
     timed = (
