@@ -133,7 +133,7 @@ def _file_vectors(vectors: DataFrame, graph: CentroidGraph, ratio: float, most:
 def nearest_neighbours(
     rows: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
     list_rows: int = 1_000, max_lists: int = 2_048, sample_rows: int = 20_000, part_rows: int = 4_096, query_block: int = 1_024,
-    file_ratio: float = 1.1, copies: int = 4, search_ratio: float = 1.12,
+    file_ratio: float = 1.1, copies: int = 4, search_ratio: float = 1.2,
 ) -> DataFrame:
     """For each query the ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
