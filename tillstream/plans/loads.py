@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators import quality
+from tillstream.operators.curate import typed_bronze, valid_line_condition
 from tillstream.plans.warehouse import Warehouse, parse_batch_date
 from tillstream.sources.bronze import bronze_lines, delivery_report, land_exports, read_bronze
+from tillstream.sources.exports import column_contract_check
 from tillstream.sources.tables import read_table
 
+LOAD_LOG_COLUMNS = (
+    "files", "rejected_files", "raw_rows", "valid_rows", "silver_rows", "fact_rows", "unresolved_rows",
+    "new_products", "new_customers", "new_countries", "first_failed_check",
+)
+LOAD_LOG_SCHEMA = f"batch_date date, {', '.join(f'{c} long' for c in LOAD_LOG_COLUMNS[:-1])}, first_failed_check string"
+
 
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's tables inside the cluster's shared checkpoint folder."""
@@ -33,15 +42,25 @@ def attach_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse
     )
 
 
+def load_all_days(spark: SparkSession, data_dir: str, fail_on_quality: bool = False) -> Warehouse:
+    """A new warehouse with the daily load of every delivered batch date, in ascending order."""
+    exports = read_table(spark, data_dir, "export_files")
+    warehouse = attach_warehouse(spark, data_dir, work_root(spark, "daily-load"))
+    for row in exports.select("batch_date").distinct().orderBy("batch_date").collect():
+        daily_warehouse_load(spark, exports, warehouse, row[0], fail_on_quality=fail_on_quality)
+    return warehouse
+
+
 def daily_warehouse_load(
     spark: SparkSession, exports: DataFrame, warehouse: Warehouse, batch, fail_on_quality: bool = True
 ) -> DataFrame:
     """Ingest the batch date's exports, curate them as one batch, load members and facts, gate.
 
-    Safe to rerun after a stop at any step: bronze partitions of the files are
-    replaced, members present are not added again and the date's fact
-    partition is rewritten with the same keys. A date with no accepted lines
-    leaves no facts for that date.
+    Safe to rerun after a stop at any step: bronze rows of the files are
+    replaced, members present are not added again, and the date's facts are
+    replaced as a whole, with the same keys. A date with no accepted lines
+    leaves no facts for that date. The date's row of the load log is written
+    before a failed check ends the load.
     """
     batch = parse_batch_date(batch)
     day_files = exports.where(F.col("batch_date") == F.lit(batch))
@@ -49,19 +68,46 @@ def daily_warehouse_load(
     landed = read_bronze(spark, warehouse.path("bronze")).where(F.col("ingestion_date") == F.lit(batch))
     new_facts = warehouse.load_batch(landed, batch, source_file=None, mode="replace", replace_all_files=True)
     checks = warehouse.record_quality(batch)
+    log_daily_load(warehouse, batch, day_files, landed, checks)
     if fail_on_quality:
         quality.enforce_quality_gate(checks)
     return new_facts
 
 
+def log_daily_load(warehouse: Warehouse, batch, files: DataFrame, landed: DataFrame, checks: DataFrame) -> None:
+    """Store the batch date's row of the load log; a rerun replaces it.
+
+    The row tells what the tables hold for the date, not what the last
+    attempt did, so a rerun leaves it as it was.
+    """
+    contract = column_contract_check(files).where("passed")
+    typed = typed_bronze(landed)
+    counted = {
+        "files": files, "accepted_files": contract, "raw_rows": landed, "valid_rows": typed.where(valid_line_condition()),
+        "silver_rows": warehouse.silver(batch), "fact_rows": warehouse.own_facts(batch), "unresolved_rows": warehouse.unresolved(batch),
+    }
+    for name in ("product", "customer", "country"):
+        plural = "countries" if name == "country" else f"{name}s"
+        counted[f"new_{plural}"] = warehouse.added_members(f"dim_{name}").where(F.col("added_by") == F.lit(batch))
+    sizes = reduce(DataFrame.unionAll, [df.select(F.lit(name).alias("name")) for name, df in counted.items()])
+    # one row for each counted table, turned into columns
+    row = sizes.groupBy().agg(*[F.count_if(F.col("name") == name).alias(name) for name in counted])
+    failed = checks.where("NOT passed").agg(F.min_by("check_name", "check_order").alias("first_failed_check"))
+    logged = row.withColumn("rejected_files", F.col("files") - F.col("accepted_files")).withColumn("first_failed_check", failed.scalar())
+    logged.select(*LOAD_LOG_COLUMNS).write.mode("overwrite").parquet(f"{warehouse.path('load_log')}/batch_date={batch.isoformat()}")
+
+
+def daily_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivered batch date in order and return the load log, one row for each date."""
+    warehouse = load_all_days(spark, data_dir)
+    if read_table(spark, data_dir, "export_files").isEmpty():
+        return spark.createDataFrame([], LOAD_LOG_SCHEMA)
+    return spark.read.schema(LOAD_LOG_SCHEMA).parquet(warehouse.path("load_log")).select("batch_date", *LOAD_LOG_COLUMNS)
+
+
 def daily_loads(spark: SparkSession, data_dir: str, fail_on_quality: bool = False) -> DataFrame:
     """Run the daily load for every delivered batch date in ascending order; all facts they loaded."""
-    exports = read_table(spark, data_dir, "export_files")
-    warehouse = attach_warehouse(spark, data_dir, work_root(spark, "daily-load"))
-    dates = [r[0] for r in exports.select("batch_date").distinct().orderBy("batch_date").collect()]
-    for batch in dates:
-        daily_warehouse_load(spark, exports, warehouse, batch, fail_on_quality=fail_on_quality)
-    return warehouse.own_facts().select(
+    return load_all_days(spark, data_dir, fail_on_quality).own_facts().select(
         "sales_key", "transaction_id", "date_key", "product_key", "customer_key", "country_key",
         "quantity", "unit_price", "revenue", "transaction_status", "ingestion_date",
     )
@@ -123,22 +169,20 @@ def natural_facts(warehouse: Warehouse) -> DataFrame:
 
 def replay_runs(spark: SparkSession, data_dir: str, warehouse: Warehouse, runs: DataFrame) -> None:
     """Replay requested runs in (requested_at, run_id) order; finished runs are skipped on resume."""
-    done = warehouse.finished_runs()
-    ordered = runs.select("run_id", "batch_date", "source_file", "load_mode").orderBy("requested_at", "run_id")
-    for run in ordered.collect():
-        if run["run_id"] in done:
-            continue
+    open_runs = runs.join(warehouse.run_log(), "run_id", "left_anti").orderBy("requested_at", "run_id")
+    for run in open_runs.select("run_id", "batch_date", "source_file", "load_mode").collect():
         batch = parse_batch_date(run["batch_date"])
         if run["source_file"] is None:
             if run["load_mode"] == "replace":
-                warehouse.clear_batch(batch)
+                warehouse.clear_batch(batch, run["run_id"])
+            else:
+                warehouse.commit(run_id=run["run_id"])
         else:
             lines = run_lines(spark, data_dir, run["source_file"])
             warehouse.load_batch(
                 lines, batch, source_file=run["source_file"], mode=run["load_mode"],
-                replace_all_files=False, store_silver=False,
+                replace_all_files=False, store_silver=False, run_id=run["run_id"],
             )
-        warehouse.log_run(run["run_id"])
 
 
 def load_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,26 +2,32 @@
 
 Layout under the warehouse root (all Parquet):
 
-* ``bronze/ingestion_date=D/source_file=F`` - landed export lines,
-* ``silver/ingestion_date=D`` - curated lines of each batch,
+* ``bronze/ingestion_date=D`` - landed export lines,
+* ``silver/ingestion_date=D/load=L`` - curated lines of each batch,
 * ``dim_date``, ``dim_product``, ``dim_customer``, ``dim_country`` - members
-  added by this warehouse (append-only),
-* ``fact_sales/ingestion_date=D`` - facts, with the source file as a column,
-* ``unresolved/ingestion_date=D`` - silver lines that loaded no fact,
-* ``run_log`` - finished load runs, so a replay resumes where it stopped.
+  added by this warehouse (append-only, with the batch that added them),
+* ``fact_sales/ingestion_date=D/load=L`` - facts, with the source file as a column,
+* ``unresolved/ingestion_date=D/load=L`` - silver lines that loaded no fact,
+* ``commits`` - which load of each batch is current, and the finished runs.
 
 An existing warehouse (dimension members and facts loaded elsewhere) can be
 attached read-only as the base; its members keep their keys and new keys
-continue after its largest key. Plain Parquet has no transactions, so the
-load order makes retries safe: dimension members are appended first (a
-rerun finds them present and adds nothing), then the batch's fact partition
-is rewritten as a whole, keyed after the largest key outside that
-partition, so rerunning a batch yields the same facts with the same keys.
+continue after its largest key.
+
+Plain Parquet has no transactions, so a load never overwrites what readers
+see. It appends dimension members first (a rerun finds them present and adds
+nothing), then writes its rows to folders of its own, and makes them current
+with one small file in ``commits``, which also marks the run as finished. A
+load that stops before leaves the tables as they were. Folders that are no
+longer current stay on disk as earlier versions. One ``Warehouse`` object
+writes at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +58,18 @@ UNRESOLVED_SCHEMA = T.StructType(
         T.StructField("ingestion_date", T.DateType()),
     ]
 )
-RUN_LOG_SCHEMA = T.StructType(
-    [T.StructField("run_id", T.LongType()), T.StructField("finished_at", T.TimestampType())]
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("commit_no", T.LongType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("ingestion_date", T.DateType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("largest_key", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+    ]
 )
+#: Tables stored batch by batch, each batch in the folder of the load that wrote it last.
+BATCH_TABLES = ("silver", "fact_sales", "unresolved")
 
 
 def parse_batch_date(value) -> dt.date:
@@ -94,13 +109,35 @@ class Warehouse:
         }
         # The base tables are read-only, so their largest keys are looked up once.
         self._base_max: dict[str, int] = {}
+        self._commits: dict[tuple[str, dt.date], tuple[str, int | None]] | None = None
+        self._commit_no = 0
 
     # --- paths and reads ---------------------------------------------------------
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _current(self) -> dict[tuple[str, dt.date], tuple[str, int | None]]:
+        """(table, batch) -> (folder, largest key) of the current loads: one entry for each batch date of a table."""
+        if self._commits is None:
+            log = self._read("commits", COMMIT_SCHEMA)
+            newest = log.where(F.col("table").isNotNull()).groupBy("table", "ingestion_date").agg(
+                F.max_by(F.struct("folder", "largest_key"), "commit_no").alias("load")
+            )
+            self._commits = {(r[0], r[1]): tuple(r[2]) for r in newest.collect() if r[2]["folder"] is not None}
+            self._commit_no = dimensions.max_key(log, "commit_no")
+        return self._commits
+
+    def _read_batches(self, name: str, schema: T.StructType, wanted=lambda batch: True) -> DataFrame:
+        folders = [folder for (table, batch), (folder, _) in self._current().items() if table == name and wanted(batch)]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*map(self.path, folders)).select(*schema.fieldNames())
+
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        if name in BATCH_TABLES:
+            return self._read_batches(name, schema)
         try:
             return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
         except AnalysisException as missing:
@@ -135,39 +172,66 @@ class Warehouse:
     def countries(self) -> DataFrame:
         return self._with_base("dim_country", DIM_COUNTRY_SCHEMA)
 
-    def own_facts(self) -> DataFrame:
-        return self._read("fact_sales", STORED_FACT_SCHEMA)
+    def own_facts(self, batch: dt.date | None = None) -> DataFrame:
+        """Facts loaded by this warehouse, of one batch or of all."""
+        return self._partition("fact_sales", STORED_FACT_SCHEMA, batch)
+
+    def unresolved(self, batch: dt.date | None = None) -> DataFrame:
+        """Silver lines that loaded no fact, of one batch or of all."""
+        return self._partition("unresolved", UNRESOLVED_SCHEMA, batch)
+
+    def facts(self, until: dt.date | None = None) -> DataFrame:
+        """Every fact: the base warehouse's and this warehouse's (of batches up to ``until``, if given)."""
+        own = self._read_batches("fact_sales", FACT_SCHEMA, lambda batch: until is None or batch <= until)
+        base = self.base["fact_sales"]
+        return own if base is None else base.select(*FACT_COLUMNS).unionByName(own)
 
-    def facts(self) -> DataFrame:
-        """Every fact: the base warehouse's and this warehouse's."""
-        return self._with_base("fact_sales", STORED_FACT_SCHEMA).select(*FACT_COLUMNS)
+    def silver(self, batch: dt.date | None = None) -> DataFrame:
+        """Curated lines of one batch or of all."""
+        return self._partition("silver", SILVER_SCHEMA, batch)
 
-    def silver(self) -> DataFrame:
-        return self._read("silver", SILVER_SCHEMA)
+    def run_log(self) -> DataFrame:
+        """``run_id`` of every finished run."""
+        return self._read("commits", COMMIT_SCHEMA).where(F.col("run_id").isNotNull()).select("run_id").distinct()
 
     def finished_runs(self) -> set[int]:
-        return {r[0] for r in self._read("run_log", RUN_LOG_SCHEMA).select("run_id").collect()}
+        return {r[0] for r in self.run_log().collect()}
 
     # --- writes --------------------------------------------------------------------
 
     def _partition_path(self, name: str, batch: dt.date) -> str:
         return f"{self.path(name)}/ingestion_date={batch.isoformat()}"
 
-    def _rewrite_partition(self, name: str, schema: T.StructType, batch: dt.date, rows: DataFrame) -> None:
-        """Replace one ingestion_date partition by ``rows`` (materialized first, then overwritten)."""
-        stable = rows.select(*_without(schema, "ingestion_date").fieldNames()).checkpoint(eager=True)
-        stable.write.mode("overwrite").parquet(self._partition_path(name, batch))
-
-    def _partition(self, name: str, schema: T.StructType, batch: dt.date) -> DataFrame:
-        return self._read(name, schema).where(F.col("ingestion_date") == F.lit(batch))
-
-    def write_silver(self, silver: DataFrame, batch: dt.date) -> DataFrame:
-        """Replace the batch's silver partition and return it as stored."""
-        self._rewrite_partition("silver", SILVER_SCHEMA, batch, silver)
-        return self._partition("silver", SILVER_SCHEMA, batch)
-
-    def add_members(self, silver: DataFrame) -> None:
-        """Append dimension members first seen in ``silver``; existing members never change."""
+    def _write_load(self, name: str, schema: T.StructType, batch: dt.date, rows: DataFrame) -> str:
+        """Write a batch's rows to a new folder, which readers see once it is committed; returns its relative path."""
+        folder = f"{name}/ingestion_date={batch.isoformat()}/load=v{uuid.uuid4().hex}"
+        rows.select(*_without(schema, "ingestion_date").fieldNames()).write.parquet(self.path(folder))
+        return folder
+
+    def _read_load(self, name: str, schema: T.StructType, folder: str) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(self.path(folder)).select(*schema.fieldNames())
+
+    def commit(
+        self, loads: Iterable[tuple[str, dt.date, str | None, int | None]] = (), run_id: int | None = None
+    ) -> None:
+        """Make ``loads`` (table, batch, folder or None for no rows, largest key) current and the run finished, at once."""
+        current = self._current()
+        number = self._commit_no + 1
+        loads = list(loads)
+        rows = [(number, *load, run_id) for load in loads] or [(number, None, None, None, None, run_id)]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("commits"))
+        self._commit_no = number
+        for name, batch, folder, largest in loads:
+            current.pop((name, batch), None)
+            if folder is not None:
+                current[name, batch] = (folder, largest)
+
+    def _partition(self, name: str, schema: T.StructType, batch: dt.date | None) -> DataFrame:
+        return self._read_batches(name, schema, lambda b: batch in (None, b))
+
+    def add_members(self, silver: DataFrame, batch: dt.date) -> None:
+        """Append dimension members first seen in ``silver``, marked with ``batch``; existing members never change."""
         new_dates = dimensions.calendar_rows(silver).join(self.dim_date().select("date_key"), "date_key", "left_anti")
         new_dates.write.mode("append").parquet(self.path("dim_date"))
         for name, build, read, schema, key in (
@@ -176,13 +240,12 @@ class Warehouse:
             ("dim_country", dimensions.new_countries, self.countries, DIM_COUNTRY_SCHEMA, "country_key"),
         ):
             start = self._largest_key(name, schema, key)
-            build(read(), silver, start).write.mode("append").parquet(self.path(name))
+            added = build(read(), silver, start).withColumn("added_by", F.lit(batch))
+            added.write.mode("append").parquet(self.path(name))
 
-    def log_run(self, run_id: int) -> None:
-        row = self.spark.createDataFrame([(int(run_id),)], "run_id long").select(
-            "run_id", F.current_timestamp().alias("finished_at")
-        )
-        row.write.mode("append").parquet(self.path("run_log"))
+    def added_members(self, name: str) -> DataFrame:
+        """``added_by``, the batch date, for each member that this warehouse added to dimension ``name``."""
+        return self._read(name, T.StructType([T.StructField("added_by", T.DateType())]))
 
     # --- loads ----------------------------------------------------------------------
 
@@ -193,12 +256,16 @@ class Warehouse:
         source_file: str | None,
         mode: str = "replace",
         replace_all_files: bool = False,
+        run_id: int | None = None,
+        silver_folder: str | None = None,
     ) -> DataFrame:
-        """Resolve ``silver`` (one batch) to facts and store them in the batch's partition.
+        """Resolve ``silver`` (one batch) to facts and store them with the batch's others.
 
         ``replace`` first removes facts earlier loaded for (batch, source_file),
         or all of the batch's facts when ``replace_all_files``; ``append``
-        adds the facts again. Returns the facts of this load.
+        adds the facts again. Facts, unresolved lines, the batch's silver lines
+        if ``silver_folder`` holds new ones, and the end of the run become
+        visible together. Returns the facts of this load.
         """
         if mode not in ("replace", "append"):
             raise ValueError(f"unknown load mode {mode!r}")
@@ -211,12 +278,8 @@ class Warehouse:
         if "fact_sales" not in self._base_max:
             base = self.base.get("fact_sales")
             self._base_max["fact_sales"] = dimensions.max_key(base, "sales_key") if base is not None else 0
-        other_batches = self.own_facts().where(F.col("ingestion_date") != F.lit(batch))
-        start = max(
-            self._base_max["fact_sales"],
-            dimensions.max_key(other_batches, "sales_key"),
-            dimensions.max_key(kept, "sales_key"),
-        )
+        others = (key for (name, day), (_, key) in self._current().items() if name == "fact_sales" and day != batch)
+        start = max([self._base_max["fact_sales"], *(key or 0 for key in others), dimensions.max_key(kept, "sales_key")])
         resolved = facts.resolve_line_keys(silver, self.products(), self.customers(), self.countries()).checkpoint(
             eager=True
         )
@@ -227,18 +290,25 @@ class Warehouse:
         new = facts.number_facts(candidates, start).withColumn(
             "source_file", F.lit(source_file).cast("string")
         )
-        self._rewrite_partition("fact_sales", STORED_FACT_SCHEMA, batch, kept.unionByName(new))
         unresolved = facts.unresolved_from(resolved).withColumn("source_file", F.lit(source_file).cast("string"))
         kept_unresolved = self._partition("unresolved", UNRESOLVED_SCHEMA, batch)
         if mode == "replace":
             kept_unresolved = kept_unresolved.where(
                 F.lit(False) if replace_all_files else ~F.col("source_file").eqNullSafe(F.lit(source_file))
             )
-        self._rewrite_partition(
-            "unresolved", UNRESOLVED_SCHEMA, batch, kept_unresolved.unionByName(unresolved.select(*UNRESOLVED_SCHEMA.fieldNames()))
-        )
+        loads = [self._fact_load(batch, kept.unionByName(new.select(*STORED_FACT_SCHEMA.fieldNames())))]
+        lost = kept_unresolved.unionByName(unresolved.select(*UNRESOLVED_SCHEMA.fieldNames()))
+        loads.append(("unresolved", batch, self._write_load("unresolved", UNRESOLVED_SCHEMA, batch, lost), None))
+        if silver_folder:
+            loads.append(("silver", batch, silver_folder, None))
+        self.commit(loads, run_id)
         return new.select(*FACT_COLUMNS)
 
+    def _fact_load(self, batch: dt.date, rows: DataFrame) -> tuple[str, dt.date, str, int]:
+        """Write a batch's facts; the entry for ``commit`` holds their largest key, so later loads need no scan for it."""
+        folder = self._write_load("fact_sales", STORED_FACT_SCHEMA, batch, rows)
+        return "fact_sales", batch, folder, dimensions.max_key(self._read_load("fact_sales", STORED_FACT_SCHEMA, folder), "sales_key")
+
     def clean_duplicate_facts(self) -> list[dt.date]:
         """Keep one fact (the smallest key) of each group loaded twice; rewrite only affected batches.
 
@@ -250,23 +320,22 @@ class Warehouse:
             F.min("sales_key").alias("sales_key"), F.min_by("source_file", "sales_key").alias("source_file"), F.count(F.lit(1)).alias("_n")
         )
         affected = [r[0] for r in groups.where("_n > 1").select("ingestion_date").distinct().collect()]
-        for batch in affected:
-            kept = groups.where(F.col("ingestion_date") == F.lit(batch)).select(*STORED_FACT_SCHEMA.fieldNames())
-            self._rewrite_partition("fact_sales", STORED_FACT_SCHEMA, batch, kept)
+        kept = groups.select(*STORED_FACT_SCHEMA.fieldNames())
+        if affected:
+            self.commit([self._fact_load(batch, kept.where(F.col("ingestion_date") == F.lit(batch))) for batch in affected])
         return affected
 
-    def clear_batch(self, batch: dt.date) -> None:
+    def clear_batch(self, batch: dt.date, run_id: int | None = None) -> None:
         """Remove every fact this warehouse loaded for ``batch``."""
-        empty = self.spark.createDataFrame([], STORED_FACT_SCHEMA)
-        self._rewrite_partition("fact_sales", STORED_FACT_SCHEMA, batch, empty)
+        self.commit([("fact_sales", batch, None, None), ("unresolved", batch, None, None)], run_id)
 
-    def quality_checks(self) -> DataFrame:
-        return quality.quality_checks(self.facts())
+    def quality_checks(self, until: dt.date | None = None) -> DataFrame:
+        return quality.quality_checks(self.facts(until))
 
     def record_quality(self, batch: dt.date) -> DataFrame:
-        """Run the four checks over all facts and store their results for ``batch``; returns them as stored."""
+        """Run the four checks over all facts up to ``batch`` and store their results for it; returns them as stored."""
         path = self._partition_path("quality_results", batch)
-        self.quality_checks().write.mode("overwrite").parquet(path)
+        self.quality_checks(until=batch).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def load_batch(
@@ -277,6 +346,7 @@ class Warehouse:
         mode: str = "replace",
         replace_all_files: bool = True,
         store_silver: bool = True,
+        run_id: int | None = None,
     ) -> DataFrame:
         """Curate bronze ``lines`` as one batch, add members, load facts; returns the new facts.
 
@@ -287,6 +357,7 @@ class Warehouse:
         batch = parse_batch_date(batch)
         batch_lines = lines.withColumn("ingestion_date", F.lit(batch))
         curated = curate.curate_silver(batch_lines)
-        silver = self.write_silver(curated, batch) if store_silver else curated.checkpoint(eager=True)
-        self.add_members(silver)
-        return self.load_facts(silver, batch, source_file, mode, replace_all_files)
+        folder = self._write_load("silver", SILVER_SCHEMA, batch, curated) if store_silver else None
+        silver = self._read_load("silver", SILVER_SCHEMA, folder) if folder else curated.checkpoint(eager=True)
+        self.add_members(silver, batch)
+        return self.load_facts(silver, batch, source_file, mode, replace_all_files, run_id, folder)
