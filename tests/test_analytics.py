@@ -73,7 +73,7 @@ def test_basket_sizes_brute_force(silver, lines):
 
 
 def test_frequent_sets_brute_force(silver, lines):
-    got = sales.frequent_product_sets(silver, min_support=0.05).toPandas()
+    got = sales.frequent_product_sets(silver, min_support=0.05, min_invoices=1).toPandas()
     done = lines[(lines["transaction_status"] == "COMPLETED") & lines["transaction_id"].notna() & lines["product_id"].notna()]
     baskets = [frozenset(g) for _, g in done.groupby(["ingestion_date", "transaction_id"])["product_id"]]
     n, need = len(baskets), math.ceil(0.05 * len(baskets))

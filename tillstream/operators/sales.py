@@ -9,6 +9,9 @@ customer number merge. Grouped sums are exact decimals (see
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,12 +47,19 @@ def invoice_summary(silver: DataFrame) -> DataFrame:
 def customer_revenue_summary(silver: DataFrame) -> DataFrame:
     """Per canonical customer: invoices, lines, net revenue, first and last purchase, countries."""
     lines = with_customer(silver).where(F.col("customer").isNotNull())
-    out = lines.groupBy(F.col("customer").alias("customer_id")).agg(
+    # one row for each invoice first: distinct counts multiply the rows they read
+    invoices = lines.groupBy("customer", "transaction_id", "country").agg(
+        F.count(F.lit(1)).alias("_n"),
+        exact_sum("revenue").alias("_sum"),
+        F.min("transaction_date").alias("_first"),
+        F.max("transaction_date").alias("_last"),
+    )
+    out = invoices.groupBy(F.col("customer").alias("customer_id")).agg(
         F.count_distinct("transaction_id").alias("invoice_count"),
-        F.count(F.lit(1)).alias("line_count"),
-        money_sum("revenue").alias("revenue"),
-        F.min("transaction_date").alias("first_purchase"),
-        F.max("transaction_date").alias("last_purchase"),
+        F.sum("_n").alias("line_count"),
+        round_money(F.sum("_sum")).alias("revenue"),
+        F.min("_first").alias("first_purchase"),
+        F.max("_last").alias("last_purchase"),
         F.count_distinct("country").alias("country_count"),
     )
     return out
@@ -91,23 +101,26 @@ def product_return_rates(silver: DataFrame) -> DataFrame:
 def daily_revenue(silver: DataFrame) -> DataFrame:
     """Per business date: lines, invoices, canonical customers and net revenue."""
     dated = with_customer(silver).where(F.col("transaction_date").isNotNull())
-    return dated.groupBy("transaction_date").agg(
-        F.count(F.lit(1)).alias("line_count"),
+    invoices = dated.groupBy("transaction_date", "transaction_id", "customer").agg(
+        F.count(F.lit(1)).alias("_n"), exact_sum("revenue").alias("_sum")
+    )
+    return invoices.groupBy("transaction_date").agg(
+        F.sum("_n").alias("line_count"),
         F.count_distinct("transaction_id").alias("invoice_count"),
         F.count_distinct("customer").alias("customer_count"),
-        money_sum("revenue").alias("revenue"),
+        round_money(F.sum("_sum")).alias("revenue"),
     )
 
 
 def country_cancellation_rates(silver: DataFrame) -> DataFrame:
     """Per country of sale: invoices, cancelled invoices, their share and the revenue they reverse."""
     lines = silver.where(F.col("country").isNotNull())
-    out = lines.groupBy("country").agg(
-        F.count_distinct("transaction_id").alias("invoice_count"),
-        F.count_distinct(F.when(_cancelled(), F.col("transaction_id"))).alias("cancelled_invoices"),
-        money_sum(F.when(F.col("transaction_status") == STATUS_CANCELLED, F.col("revenue"))).alias(
-            "cancelled_revenue"
-        ),
+    cancelled = F.when(F.col("transaction_status") == STATUS_CANCELLED, F.col("revenue"))
+    invoices = lines.groupBy("country", "transaction_id").agg(exact_sum(cancelled).alias("_sum"))
+    out = invoices.groupBy("country").agg(
+        F.count("transaction_id").alias("invoice_count"),
+        F.count_if(_cancelled()).alias("cancelled_invoices"),
+        round_money(F.sum("_sum")).alias("cancelled_revenue"),
     )
     rate = F.when(F.col("invoice_count") > 0, F.col("cancelled_invoices") / F.col("invoice_count"))
     return out.select(
@@ -174,7 +187,8 @@ def rfm_values(silver: DataFrame) -> DataFrame:
 
 def rfm_scores(silver: DataFrame) -> DataFrame:
     """RFM values with 1-to-5 scores from each customer's rank among all customers."""
-    values = rfm_values(silver).withColumn("_m", F.coalesce("monetary", F.lit(0.0)))
+    # one row for each customer, read by all three rankings
+    values = rfm_values(silver).withColumn("_m", F.coalesce("monetary", F.lit(0.0))).checkpoint(eager=True)
     n = values.agg(F.count(F.lit(1))).scalar()
     ranked = count_smaller(values, "recency_days", "_r_below")
     ranked = count_smaller(ranked, "frequency", "_f_below")
@@ -239,13 +253,17 @@ def completed_baskets(silver: DataFrame) -> DataFrame:
     )
 
 
-def frequent_product_sets(silver: DataFrame, min_support: float = 0.01) -> DataFrame:
-    """All product sets contained in at least ceil(min_support * N) completed invoices (FP-growth)."""
+def frequent_product_sets(silver: DataFrame, min_support: float = 0.01, min_invoices: int = 5) -> DataFrame:
+    """All product sets in at least the share ``min_support`` of completed invoices, and in ``min_invoices`` (FP-growth)."""
     from pyspark.ml.fpm import FPGrowth
 
     baskets = completed_baskets(silver).select("items")
-    n = baskets.agg(F.count(F.lit(1))).scalar()
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
+    n = baskets.count()
+    least = max(min_invoices, math.ceil(Decimal(str(min_support)) * n))
+    if least > n:
+        return silver.sparkSession.createDataFrame([], "items array<string>, set_size int, invoice_count long, support double")
+    # half an invoice less, so that rounding cannot raise the threshold
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n, minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets
     return sets.select(
         F.array_sort("items").alias("items"),

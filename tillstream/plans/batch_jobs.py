@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import canonical_customer_id
-from tillstream.operators import abc_classes, audits, curate, dimensions, facts, forecast, quality, reports, sales, segments
+from tillstream.operators import abc_classes, audits, curate, dimensions, facts, forecast, quality, reports, reversals, sales, segments
 from tillstream.sources.tables import read_table
 
 
@@ -159,8 +159,9 @@ def dim_country_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.load_dim_country(countries, _silver(spark, data_dir))
 
 
-def _silver_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _silver(spark, data_dir).checkpoint(eager=True)
+def _silver_checkpointed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Silver lines, read more than once by the job: the named columns (default: all)."""
+    return _silver(spark, data_dir).select(*(columns or "*")).checkpoint(eager=True)
 
 
 def line_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +291,8 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.rfm_scores(_silver_checkpointed(spark, data_dir))
+    columns = ["customer_id", "transaction_id", "transaction_date", "revenue"]
+    return sales.rfm_scores(_silver_checkpointed(spark, data_dir, *columns))
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +304,8 @@ def price_history_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.frequent_product_sets(_silver_checkpointed(spark, data_dir))
+    columns = ["ingestion_date", "transaction_id", "product_id", "transaction_status"]
+    return sales.frequent_product_sets(_silver_checkpointed(spark, data_dir, *columns))
 
 
 def approx_distinct_customers_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,13 +317,17 @@ def approx_invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.approx_top_products(_silver_checkpointed(spark, data_dir))
+    return sales.approx_top_products(_silver_checkpointed(spark, data_dir, "product_id"))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return abc_classes.product_abc_classes(_silver(spark, data_dir))
 
 
+def reversals_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reversals.reversals_to_sales(_silver(spark, data_dir))
+
+
 def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(_silver_checkpointed(spark, data_dir))
 
