@@ -66,7 +66,7 @@ def filter_valid_lines(typed: DataFrame) -> DataFrame:
     return typed.where(valid_line_condition())
 
 
-def _survivor_rank():
+def survivor_rank():
     """Struct whose minimum is the surviving line: each order column ascending, NULLs last."""
     parts = []
     for i, c in enumerate(SURVIVOR_ORDER):
@@ -81,7 +81,7 @@ def dedup_invoice_lines(valid: DataFrame) -> DataFrame:
     struct, so Spark combines partial results before the shuffle and a
     group with many repeated lines never has to be sorted in one task.
     """
-    best = valid.groupBy(*LINE_KEY).agg(F.min(_survivor_rank()).alias("_best"))
+    best = valid.groupBy(*LINE_KEY).agg(F.min(survivor_rank()).alias("_best"))
     fields = {c: F.col("_best").getField(c).alias(c) for c in SURVIVOR_ORDER}
     cols = [fields.get(c, F.col(c)) for c in TYPED_COLUMNS]
     return best.select(*cols)

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import canonical_customer_id
-from tillstream.operators import abc_classes, audits, curate, dimensions, facts, forecast, quality, reports, reversals, sales, segments
+from tillstream.operators import (
+    abc_classes, audits, curate, dimensions, facts, forecast, product_history, quality, reports, reversals, sales, segments,
+)
 from tillstream.sources.tables import read_table
 
 
@@ -80,10 +82,6 @@ def canonical_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- audits of curation ---------------------------------------------------------
 
 
-def rejected_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.rejected_lines(_bronze(spark, data_dir))
-
-
 def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_lines_report(valid_lines(spark, data_dir))
 
@@ -149,6 +147,14 @@ def dim_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.load_dim_product(products, _silver(spark, data_dir))
 
 
+def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name of each product code with the batches it was valid for, and the code's key."""
+    products, _, _ = _dims(spark, data_dir)
+    silver = _silver_checkpointed(spark, data_dir, "product_id", "product_name", "ingestion_date")
+    versions = product_history.product_versions(products, silver)
+    return product_history.dim_product_history(versions, dimensions.load_dim_product(products, silver))
+
+
 def dim_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     _, customers, _ = _dims(spark, data_dir)
     return dimensions.load_dim_customer(customers, _silver(spark, data_dir))
