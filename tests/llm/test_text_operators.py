@@ -117,6 +117,16 @@ def test_severity_on_held_out_texts(spark):
     assert not any(r[0].toxic for r in odd.select(toxicity.severity("text", model)).collect())
 
 
+# Abuse in these texts is a made-up word.
+def test_few_labels_are_enough_for_a_model(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join([*rng.choices(["table", "river", "green", "walks", "house"], k=20), *["grumpfen"] * (i % 8 == 0)]), int(i % 8 == 0)) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_severity(table, table, grade_col="toxic")
+    unseen = spark.createDataFrame([("a green grumpfen walks",), ("a green house",), ("",)], "text string")
+    assert [r[0].toxic for r in unseen.select(toxicity.severity("text", model)).collect()] == [True, False, False]
+
+
 def test_sources_meet_their_targets(spark):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.lit("abcdefghij").alias("text"), F.when(F.col("id") % 4 > 0, "big").when(F.col("id") % 8 > 0, "small").alias("source"), F.lit("x").alias("copy")

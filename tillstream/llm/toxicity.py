@@ -6,13 +6,17 @@ grades 0, 1, 2, ... share one weight for each feature:
 ``P(grade > k) = 1 / (1 + exp(cut_k - score))``. The output is the expected
 grade, and whether grade 0 is less likely than the others together.
 
-Training reads a bounded number of labelled texts. Which features the model
-knows is counted over them by Spark; the fit itself sees only these features.
+Training reads a bounded number of labelled texts. Spark counts over them which
+features come into question. How clearly a feature must speak for abuse to enter
+the model depends on how many labels there are, so it is not fixed: models with
+higher and lower bars judge texts that they have not seen, and the bar with the
+fewest errors is taken.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 
@@ -25,6 +29,8 @@ from tillstream.llm.shared import stored
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = (4, 5, 6)
+#: Likelihood ratios tried as the least evidence of a feature; 0 lets every feature in that abusive texts hold more often.
+_BARS = (0, 4, 8, 12, 16, 24, 32)
 
 
 def features(text: str | None) -> Counter:
@@ -121,6 +127,24 @@ def _spread(rows: list[tuple[int, dict[int, float]]], levels: int) -> list[tuple
     return [(1 + int(np.searchsorted(edges, sum(x.values()), "right")) if grade else 0, x) for grade, x in rows]
 
 
+def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float, min_texts: int) -> np.ndarray:
+    """Likelihood ratio of each feature for being more frequent in toxic texts; -1 if it is not, or is in too few of them."""
+    n = toxic + clean
+    telling = (toxic >= min_texts) & (toxic > n * max(share, 0.5))
+    t, c, n = (x[telling] for x in (toxic, clean, n))
+    ratio = np.full(len(toxic), -1.0)
+    ratio[telling] = 2 * (t * np.log(t / (n * share)) + c * np.log(np.maximum(c, 1) / (n * (1 - share))))
+    return ratio
+
+
+def _folds(keys: np.ndarray, toxic: np.ndarray, folds: int) -> np.ndarray:
+    """A part from 0 for each text; both verdicts are dealt evenly, and texts of one key share a part."""
+    part = np.zeros(len(keys), int)
+    for verdict in (True, False):
+        part[toxic == verdict] = np.unique(keys[toxic == verdict], return_inverse=True)[1]
+    return part % min(folds, *(part[toxic == verdict].max() + 1 for verdict in (True, False)))
+
+
 def fit_severity(
     docs: DataFrame,
     labels: DataFrame,
@@ -129,9 +153,9 @@ def fit_severity(
     grade_col: str = "grade",
     levels: int = 3,
     max_texts: int = 8_000,
-    max_features: int = 2_000,
-    min_texts: int = 4,
-    min_evidence: float = 50.0,
+    max_features: int = 50_000,
+    min_texts: int = 2,
+    folds: int = 5,
     penalty: float = 0.05,
     steps: int = 400,
 ) -> SeverityModel:
@@ -139,11 +163,14 @@ def fit_severity(
 
     ``grade_col`` of ``labels`` holds whole numbers from 0. If they only say
     yes or no, the flagged texts are spread over ``levels`` grades by how much
-    telling language they hold. The ``max_features`` features that speak most
-    clearly for grades above 0 enter the model: those in at least
-    ``min_texts`` such texts, with a likelihood ratio of at least
-    ``min_evidence``, and found more often in such texts than in others. If no text has a grade above 0, or all have, the model
-    has no cuts and predicts nothing.
+    telling language they hold. A feature can enter the model if at least
+    ``min_texts`` texts with grades above 0 hold it, since one in a single
+    text cannot be tried on another, and if such texts hold it more often than
+    others. The evidence it needs besides, and the chance from which a text
+    is toxic, are those with the fewest errors on texts left out of the fit,
+    each of ``folds`` parts in turn. ``max_features`` bounds what is read
+    back. If no text has a grade above 0, or all have, the model has no cuts
+    and predicts nothing.
     """
     rows = labelled_sample(docs, labels, id_col, text_col, grade_col, max_texts)
 
@@ -159,24 +186,15 @@ def fit_severity(
                 "clean": pa.array([clean[name] for name in names], pa.int64()),
             })
 
-    sizes = {bool(r["toxic"]): r["n"] for r in rows.groupBy((F.col("grade") > 0).alias("toxic")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(sizes) < 2:
+    if rows.select(F.col("grade") > 0).distinct().count() < 2:
         return SeverityModel({}, ())
+    # wider than what the model takes: a feature may speak for abuse in most parts and not in all together
     counted = (
         rows.mapInArrow(count_features, "feature string, toxic long, clean long")
         .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= min_texts)
-    )
-    share = sizes[True] / (sizes[True] + sizes[False])
-    n = F.col("toxic") + F.col("clean")
-    surprise = 2 * (
-        F.col("toxic") * F.log(F.col("toxic") / (n * share))
-        + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - share)))).otherwise(0.0)
-    )
-    chosen = (
-        counted.where((F.col("toxic") > n * max(share, 0.5)) & (surprise >= min_evidence))
-        .orderBy(surprise.desc(), "feature").limit(max_features).select("feature").collect()
+        .where((F.col("toxic") >= min_texts) & (F.col("clean") < 4 * F.col("toxic")))
     )
+    chosen = counted.orderBy((F.col("toxic") - F.col("clean")).desc(), "feature").limit(max_features).select("feature").collect()
     names = sorted(r["feature"] for r in chosen)
     place = {name: i for i, name in enumerate(names)}
 
@@ -185,20 +203,51 @@ def fit_severity(
             kept = [{place[f]: n for f, n in features(text.as_py()).items() if f in place} for text in batch["text"]]
             yield pa.RecordBatch.from_pydict({
                 "grade": batch["grade"],
+                "key": pa.array([zlib.crc32((text.as_py() or "").encode()) for text in batch["text"]], pa.int64()),
                 "places": pa.array([list(x.keys()) for x in kept], pa.list_(pa.int32())),
                 "counts": pa.array([list(x.values()) for x in kept], pa.list_(pa.int32())),
             })
 
-    sample = rows.mapInArrow(known_features, "grade int, places array<int>, counts array<int>").collect()
+    sample = rows.mapInArrow(known_features, "grade int, key long, places array<int>, counts array<int>").collect()
     examples = [(r["grade"], {p: float(np.log1p(n)) for p, n in zip(r["places"], r["counts"])}) for r in sample]
-    grades = max(grade for grade, _ in examples)
-    if grades == 1 and levels > 1:
-        examples = _spread(examples, levels)
-        grades = max(grade for grade, _ in examples)
-    weights, cuts = _fit_cuts_and_weights(examples, len(names), grades, penalty, steps)
-    scores = np.array([sum(weights[p] * x for p, x in row.items()) for _, row in examples]) - cuts[0]
-    border = _best_border(scores, np.array([grade > 0 for grade, _ in examples]))
-    return SeverityModel(dict(zip(names, map(float, weights))), tuple(map(float, cuts)), float(1 / (1 + np.exp(-border))))
+    toxic = np.array([grade > 0 for grade, _ in examples])
+    part = _folds(np.array([r["key"] for r in sample]), toxic, folds)
+
+    def evidence(used: np.ndarray) -> np.ndarray:
+        held = [
+            np.bincount([p for i in np.flatnonzero(used & (toxic == verdict)) for p in examples[i][1]] or np.zeros(0, int), minlength=len(names))
+            for verdict in (True, False)
+        ]
+        return _evidence(*held, toxic[used].mean(), min_texts)
+
+    def fit(used: np.ndarray, known: np.ndarray):
+        """Weights of all features, 0 for those not ``known``, and the cuts."""
+        column = {int(p): i for i, p in enumerate(known)}
+        seen = [(examples[i][0], {column[p]: x for p, x in examples[i][1].items() if p in column}) for i in np.flatnonzero(used)]
+        grades = max(grade for grade, _ in seen)
+        if grades == 1 and levels > 1:
+            seen = _spread(seen, levels)
+            grades = max(grade for grade, _ in seen)
+        weights = np.zeros(len(names))
+        weights[known], cuts = _fit_cuts_and_weights(seen, len(known), grades, penalty, steps)
+        return weights, cuts
+
+    everything = np.ones(len(examples), bool)
+    scores = {bar: np.zeros(len(examples)) for bar in _BARS}  # of each text by a model that has not seen it
+    for k in range(part.max() + 1 if part.any() else 0):
+        used = part != k
+        found = evidence(used)
+        for bar in _BARS:
+            if (known := np.flatnonzero(found >= bar)).size:
+                weights, _ = fit(used, known)
+                for i in np.flatnonzero(~used):
+                    scores[bar][i] = sum(weights[p] * x for p, x in examples[i][1].items())
+    errors = {bar: int(np.sum((scores[bar] > _best_border(scores[bar], toxic)) != toxic)) for bar in _BARS}
+    bar = min(_BARS, key=lambda b: (errors[b], -b))
+    known = np.flatnonzero(evidence(everything) >= bar)
+    weights, cuts = fit(everything, known)
+    border = _best_border(scores[bar] - cuts[0], toxic)
+    return SeverityModel({names[p]: float(weights[p]) for p in known}, tuple(map(float, cuts)), float(1 / (1 + np.exp(-border))))
 
 
 def _best_border(scores: np.ndarray, toxic: np.ndarray) -> float:
