@@ -96,6 +96,15 @@ def test_secrets_by_form_and_by_ownership(spark):
     assert masked[1] == 'é [SECRET]"' and masked[5] == "key [SECRET] [SECRET]" and masked[3] is None and masked[2] == "token=short"
 
 
+# The key is made up for the test.
+def test_a_key_that_one_owner_repeats_stays_live(spark):
+    key = "Zx9" + "Qm4Lr7Tn2Wv8Ky5Bp3Hd6Gf"
+    docs = spark.createDataFrame([(i, f"see {key}", "a") for i in range(30)], "doc_id long, text string, source string")
+    found = secret_scan.find_secrets(docs).select("secrets", secret_scan.mask_secrets("text", "secrets").alias("masked")).collect()
+    assert [[(s.kind, s.live, s.repositories) for s in r.secrets] for r in found] == [[("opaque", True, 30)]] * 30
+    assert {r.masked for r in found} == {"see [SECRET]"}
+
+
 # Abuse in these texts is a made-up word with endings.
 def test_severity_on_held_out_texts(spark):
     rng = random.Random(1)

@@ -3,8 +3,8 @@
 Three patterns find secrets by their form. A fourth finds opaque strings that
 may be keys; most of those are harmless if everybody has them. So each
 candidate value is counted over the corpus: the distinct repositories and
-owners that hold it. A value found with few owners looks live; one that many
-owners copied is an example from some manual. Opaque strings are reported only
+owners that hold it. A value found with few owners looks live, however often
+they repeat it; one that many owners copied is an example from some manual. Opaque strings are reported only
 if they look live; the other kinds always are, with the verdict beside them.
 """
 
@@ -65,14 +65,13 @@ def find_secrets(
     owner_col: str = "source",
     repository_col: str = "doc_id",
     max_owners: int = 2,
-    max_repositories: int = 20,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Each row of ``docs`` with ``secrets``: its reported secrets by start, then kind.
 
     A secret has ``kind``, ``start``, ``end`` (code points, end exclusive),
     ``owners``, ``repositories`` and ``live``: whether at most ``max_owners``
-    owners and ``max_repositories`` repositories hold the value. A null text is
+    owners hold the value, in any number of repositories. A null text is
     empty; a null owner or repository counts as one. ``keep`` names the
     columns to return (default: all).
     """
@@ -89,7 +88,7 @@ def find_secrets(
         .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
         .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    live = F.col("owners") <= max_owners
     judged = (
         single.select("number", "c.*").join(holders, "value").withColumn("live", live)
         .where(F.col("live") | (F.col("kind") < KINDS.index("opaque")))
