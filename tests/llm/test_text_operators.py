@@ -164,6 +164,20 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert all(a[i] in rest for i in places)
 
 
+# The pages are made up for the test.
+@pytest.mark.parametrize("source", [
+    "<div class='content-sidebar-wrap'><main><p>Text</main><p>More</div>",
+    "<article class='post tag-search'><p>Text</article>",
+    "<main class='search'><article class='post tag-search'><p>Text</article></main>",
+    "<div class='has sidebar'><article><p>Text</article></div>",
+    "<article><p>Text<section id=comments><article>Reply</article></section></article><div class=related><article>Teaser</article></div>",
+    "<div class='has sidebar'><article><p>Text<div class=comments><article>Reply</article></div></article></div>",
+    "<aside><article>Teaser</article></aside><article>Text</article>",
+])
+def test_frame_names_do_not_hide_articles(source):
+    assert html_text.main_text(html_text.page_lines(source), None) == "Text"
+
+
 # The pages are made up for the test.
 def test_main_text(spark):
     frame = "<nav><ul><li>Home</ul></nav><div>Our site</div>{}<footer>&copy; us</footer>"

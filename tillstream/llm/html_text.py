@@ -44,6 +44,7 @@ _FRAME_NAMES = re.compile(
     re.I,
 )
 ARTICLE, PAGE, FRAME = 2, 1, 0
+_NAMED_FRAME, _FRAMED_ARTICLE = -1, 3  # a frame by its name only, and an article inside one, until the whole page is read
 
 
 def page_lines(source: str) -> list[tuple[int, str]]:
@@ -51,16 +52,25 @@ def page_lines(source: str) -> list[tuple[int, str]]:
 
     Block elements and line breaks end a line; white space in a line becomes
     one space. Scripts, styles and the document head hold no lines.
+
+    Names such as ``sidebar`` mark a frame, but layout wrappers and posts carry
+    them too. So they say nothing about a ``main`` element, nor about an
+    ``article`` that is not inside another. An article inside an element with
+    such a name is a teaser or a comment if the page has articles elsewhere,
+    and else the article itself.
     """
     lines: list[tuple[int, str]] = []
     pieces: list[str] = []
     stack: list[tuple[str, int]] = []
     depth: dict[str, int] = {}
     zone = PAGE
+    plain_article = False
 
     def end_line() -> None:
+        nonlocal plain_article
         if text := " ".join(html.unescape("".join(pieces)).split()):
             lines.append((zone, text))
+            plain_article |= zone == ARTICLE and bool(depth.get("article"))
         pieces.clear()
 
     for token in _TOKEN.finditer(source):
@@ -85,17 +95,23 @@ def page_lines(source: str) -> list[tuple[int, str]]:
         elif tag not in _VOID:
             inner = zone
             names = " ".join("".join(m.groups("")) for m in _NAMES.finditer(token["attrs"]))
-            if tag in _FRAME_TAGS or (tag == "header" and zone == PAGE) or (tag not in ("html", "body") and _FRAME_NAMES.search(names)):
+            if tag in _FRAME_TAGS or (tag == "header" and zone == PAGE):
                 inner = FRAME
-            elif tag in ("article", "main") and zone == PAGE:
-                inner = ARTICLE
+            elif tag == "main" or (tag == "article" and not depth.get("article")):
+                if zone == PAGE or (tag == "main" and zone == _NAMED_FRAME):
+                    inner = ARTICLE
+                elif zone == _NAMED_FRAME:
+                    inner = _FRAMED_ARTICLE
+            elif zone != FRAME and tag not in ("html", "body") and _FRAME_NAMES.search(names):
+                inner = _NAMED_FRAME
             if inner != zone:
                 end_line()
             stack.append((tag, zone))
             depth[tag] = depth.get(tag, 0) + 1
             zone = inner
     end_line()
-    return lines
+    final = {_NAMED_FRAME: FRAME, _FRAMED_ARTICLE: FRAME if plain_article else ARTICLE}
+    return [(final.get(zone, zone), text) for zone, text in lines]
 
 
 def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
