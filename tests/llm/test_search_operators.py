@@ -118,3 +118,11 @@ def test_longest_rule_and_model_verdicts(spark):
     assert got[1003][0] is None and got[1004][0] is None
     assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_models_read_the_whole_url(spark):
+    rules = [url_filter.UrlRule("allow", "good.org"), url_filter.UrlRule("block", "bad.org")]
+    made = [(i, f"http://{h}/a?id={w}{i}") for i in range(200) for h, w in [("good.org", "library") if i % 2 else ("bad.org", "casino")]]
+    asked = [(1000, "HTTP://New.net/a?id=library7"), (1001, "http://new.net/a?id=casino7"), (1002, "new.net/library7"), (1003, "new.net/casino7")]
+    judged = url_filter.judge_urls(spark.createDataFrame(made + asked, "page_id long, url string"), rules).where("page_id >= 1000")
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1000: "allow", 1001: "block", 1002: "allow", 1003: "block"}

@@ -1,7 +1,7 @@
 """URL filter: listed rules first, and for all other URLs a ratio of two character models.
 
-The rules' own verdicts are the training data. For accepted and for rejected
-URLs a Markov model of variable order predicts each character from up to
+Rules look at host and path, the models at the whole URL. The rules' own
+verdicts are the training data. For accepted and for rejected URLs a Markov model of variable order predicts each character from up to
 ``order - 1`` characters before it: the prediction of a longer context is
 smoothed by that of the next shorter one, so contexts never seen fall back. A
 URL's score is the difference of the two log-likelihoods divided by its
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.shared import carried, restored, stored
-from tillstream.llm.urls import url_host, url_path
+from tillstream.llm.urls import comparable_url, url_host, url_path
 
 ALLOW, BLOCK = "allow", "block"
 _START, _END = "\x02", "\x03"
@@ -140,11 +140,12 @@ def judge_urls(
     models decide, and ``rule`` is null. One in ``held_out`` judged URLs, by
     hash, sets the border and trains no model. If all rules' verdicts are
     alike, or there are none, URLs without a rule are accepted. A null URL has
-    an empty host and path. The new columns replace columns of the same name;
+    an empty host and path and is scored as an empty text. The new columns replace columns of the same name;
     ``keep`` names the columns to return (default: all).
     """
-    parsed = pages.select(carried(pages, keep).alias("row"), url_host(pages[url_col]).alias("host"), url_path(pages[url_col]).alias("path"))
-    judged = parsed.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("url", F.concat("host", "path"))
+    url = pages[url_col]
+    parsed = pages.select(carried(pages, keep).alias("row"), url_host(url).alias("host"), url_path(url).alias("path"), comparable_url(url).alias("url"))
+    judged = parsed.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     urls = stored(
         judged.select("url", F.col("fit.verdict").alias("verdict")).distinct()
         .withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(held_out)) == 0),

@@ -15,3 +15,10 @@ def url_host(url: Column) -> Column:
 def url_path(url: Column) -> Column:
     """What follows the host up to ``?`` or ``#``; empty without ``://``."""
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
+
+
+def comparable_url(url: Column) -> Column:
+    """The whole URL with A-Z in scheme and host in lower case, where case means nothing; empty for null."""
+    front = F.regexp_extract(url, r"^[^/?#]*://[^/?#]*", 0)
+    lower = F.translate(front, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.coalesce(F.concat(lower, F.substr(url, F.length(front) + 1)), F.lit(""))
