@@ -76,6 +76,10 @@ class BpeCodec:
         ]
         return np.concatenate(parts) if parts else np.empty(0, dtype="<u4")
 
+    def encode_word(self, word: str) -> list[int]:
+        """Token ids of a short text."""
+        return self._words.encode_ordinary(word) if len(word) < _PART_CHARS else self.encode(word).tolist()
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The exact bytes that the ids stand for, valid UTF-8 or not."""
         return self._words.decode_bytes(ids.tolist())

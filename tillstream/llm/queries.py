@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import bpe, html_text, mixing, neighbours, packing, secret_scan, simhash, topk, toxicity, url_filter
+from tillstream.llm import (
+    alignment, bpe, html_text, mixing, neighbours, packing, secret_scan, simhash, token_counts, topk, toxicity, url_filter,
+)
 from tillstream.sources.tables import read_table
 
 
@@ -113,3 +116,23 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode_ids("ids", ranks), 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how well the corpus supports their links."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    aligned = alignment.align_texts(
+        read_table(spark, data_dir, "documents"), (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+        (folder / "piece_bpe_32k.model").read_bytes(), keep=["doc_id"],
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    supported = alignment.link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it has more than ``limit`` tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    config = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_counts.count_tokens(docs, config).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)

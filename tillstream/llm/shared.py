@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +41,15 @@ def restored(df: DataFrame, struct: str, **added: Column) -> DataFrame:
     taken = {name.lower() for name in added}
     kept = [F.col(struct).getField(name).alias(name) for name in names if name.lower() not in taken]
     return df.select(*kept, *[value.alias(name) for name, value in added.items()])
+
+
+def kept_with(arguments: Broadcast, build: Callable):
+    """What ``build`` makes of a broadcast dictionary of arguments, kept with it.
+
+    Python workers hold broadcast values from task to task, so each worker
+    builds the object once, and caches inside it stay warm.
+    """
+    values = arguments.value
+    if "built" not in values:
+        values["built"] = build(**values)
+    return values["built"]
