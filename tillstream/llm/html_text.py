@@ -26,7 +26,7 @@ from tillstream.llm.urls import url_host, url_path
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|textarea|title)\b(?:.*?</\1\s*>|.*)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?>[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?>[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)"
     r"|<[!?/][^>]*>?"
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,

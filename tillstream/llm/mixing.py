@@ -10,29 +10,44 @@ one small row for each source is aggregated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.shared import carried, restored, stored
 
 
+_COPIES = 4096
+
+
 def _unit(*parts: Column) -> Column:
     """A number in [0, 1) hashed from ``parts``."""
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / F.lit(float(1 << 53))
 
 
-def _poisson_steps(rate: Column) -> Column:
-    """P(count <= k) for k = 0, 1, ... up to where nothing measurable is left."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.array(F.exp(-rate)).alias("steps"))
+def _log_factorial(k: Column) -> Column:
+    """ln k!, by Stirling's series beyond the numbers whose factorial fits a long."""
+    n = F.greatest(k, F.lit(10)).cast("double")
+    series = n * F.log(n) - n + F.log(2 * math.pi * n) / 2 + 1 / (12 * n) - 1 / (360 * F.pow(n, F.lit(3)))
+    return F.when(k <= 10, F.log(F.factorial(F.least(k, F.lit(10)).cast("int")).cast("double"))).otherwise(series)
+
 
-    def step(state: Column, k: Column) -> Column:
-        log_p = state["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        return F.struct(
-            log_p.alias("log_p"), F.concat(state["steps"], F.array(F.element_at(state["steps"], -1) + F.exp(log_p))).alias("steps")
-        )
+def poisson_steps(rates: DataFrame) -> DataFrame:
+    """``(source, first, steps)``: P(count <= k) for k = first, first + 1, ... as far as anything measurable lies there.
 
-    return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["steps"])
+    ``rates`` has ``source`` and a positive ``rate``. The counts lie around the
+    rate within a width that grows with its square root.
+    """
+    width = 12 * F.sqrt("rate") + 20
+    counts = rates.select(
+        "source", "rate", F.explode(F.sequence(F.greatest(F.lit(0), F.floor(F.col("rate") - width)), F.ceil(F.col("rate") + width))).alias("k")
+    )
+    chance = F.exp(F.col("k") * F.log("rate") - F.col("rate") - _log_factorial(F.col("k")))
+    so_far = Window.partitionBy("source", "rate").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.select("source", "k", F.sum(chance).over(so_far).alias("p")).groupBy("source").agg(
+        F.min("k").alias("first"), F.sort_array(F.collect_list("p")).alias("steps")
+    )
 
 
 def repetition_rates(sizes: DataFrame, targets: dict[str, float] | None, tempering: float) -> DataFrame:
@@ -80,7 +95,9 @@ def mix_sources(
     rates = repetition_rates(sizes, targets, tempering)
     # stored: its measured size decides whether the join below broadcasts it
     steps = stored(
-        rates.select("source", F.when(F.col("rate") > 0, _poisson_steps(F.col("rate"))).otherwise(F.array(F.lit(1.0))).alias("steps")),
+        poisson_steps(rates.where("rate > 0")).unionByName(
+            rates.where("rate = 0").select("source", F.lit(0).cast("long").alias("first"), F.array(F.lit(1.0)).alias("steps"))
+        ),
         "repetition-rates",
     )
     packed = docs.select(
@@ -88,11 +105,14 @@ def mix_sources(
         F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]).alias("draw"),
     )
     joined = packed.join(steps, F.col("doc_source").eqNullSafe(F.col("source")), "left")
-    times = F.when(F.col("steps").isNull(), 1).otherwise(F.size(F.filter("steps", lambda p: p <= _unit(F.col("draw")))))
-    copies = joined.withColumn("times", times).where("times > 0").select(
-        "row", "draw", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")
+    times = F.when(F.col("steps").isNull(), 1).otherwise(F.col("first") + F.size(F.filter("steps", lambda p: p <= _unit(F.col("draw")))))
+    # in two steps, so that no list of copies gets long
+    last = F.col("times")
+    blocks = joined.withColumn("times", times).where("times > 0").select(
+        "row", "draw", "times", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(last, F.lit(1)) - 1, F.lit(_COPIES).cast("long"))).alias("start")
     )
-    place = F.xxhash64(F.lit(seed + 1), "draw", "copy")
+    copies = blocks.select("row", "draw", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + _COPIES, last))).alias("copy"))
+    place = F.xxhash64(F.lit(seed + 1), "draw", F.col("copy").cast("int"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shuffled = copies.withColumn("place", place).repartition(parts, "place").sortWithinPartitions("place")
-    return restored(shuffled, "row", copy=F.col("copy"))
+    return restored(shuffled, "row", copy=F.col("copy").cast("int"))

@@ -1,7 +1,9 @@
 """Secrets in texts, with corpus-wide ownership to tell live ones from copied examples.
 
 Three patterns find secrets by their form. A fourth finds opaque strings that
-may be keys; most of those are harmless if everybody has them. So each
+may be keys: long, of digits and letters in both cases, and without order.
+Names, paths and dates are long too, but they consist of words and numbers.
+Most opaque strings are harmless if everybody has them. So each
 candidate value is counted over the corpus: the distinct repositories and
 owners that hold it. A value found with few owners looks live, however often
 they repeat it; one that many owners copied is an example from some manual. Opaque strings are reported only
@@ -30,12 +32,28 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}(?![A-Za-z0-9+/_-])")
 _MIXED = (re.compile("[0-9]"), re.compile("[a-z]"), re.compile("[A-Z]"))
 
+#: What names and paths consist of: words with or without a capital, short forms in capitals, and numbers.
+_PIECE = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+_WORD = re.compile("[A-Z]?[a-z]{3,}|[A-Z]{3,}(?![a-z])|[0-9]{3,}")
+
 _FOUND = pa.list_(
     pa.struct([("start", pa.int32()), ("kind", pa.int8()), ("end", pa.int32()), ("value", pa.binary())])
 )
 _FOUND_SQL = "array<struct<start:int,kind:tinyint,end:int,value:binary>>"
 
 
+def looks_random(text: str) -> bool:
+    """Whether a string of letters and digits in mixed order, not one made of words and numbers.
+
+    In a string of words, words make up more than half of the characters and
+    the mean piece has 2.5 characters or more. About one in twenty random keys
+    of 24 characters is like that by chance, and fewer of the longer ones.
+    """
+    pieces = _PIECE.findall(text)
+    size = sum(map(len, pieces))
+    return size < 2.5 * len(pieces) or sum(map(len, _WORD.findall(text))) <= size / 2
+
+
 def scan_text(text: str) -> list[dict]:
     """All candidates in ``text``: kind, span in code points, and a hash of the secret value."""
     found = [(m.start(), 0, m.end(), m[1]) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
@@ -43,7 +61,7 @@ def scan_text(text: str) -> list[dict]:
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
     formed = [(start, end) for start, _, end, _ in found]
     for m in _OPAQUE.finditer(text):
-        if all(kind.search(m[0]) for kind in _MIXED) and not any(a < m.end() and m.start() < b for a, b in formed):
+        if all(kind.search(m[0]) for kind in _MIXED) and looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in formed):
             found.append((m.start(), 3, m.end(), m[0]))
     return [
         {"start": start, "kind": kind, "end": end, "value": hashlib.blake2b(value.encode(), digest_size=16).digest()}

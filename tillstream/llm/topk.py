@@ -139,12 +139,13 @@ def top_inner_products(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go
     to the smaller id, and rows with the query's own id are no candidates.
     Unusable vectors (see ``usable_vectors``) take no part; the shorter of two
-    vectors counts as ending in zeros. Quantised components must stay below
-    2**24 in size. Equal rows are candidates once.
+    vectors counts as ending in zeros. Scores are 64-bit numbers: the size of
+    quantised components times that of the other vector's must stay below 2**63
+    in sum. Equal rows are candidates once.
     """
 
     def quantised(table: DataFrame) -> DataFrame:
-        whole = F.transform("vec", lambda x: F.floor(x * scale).cast("int"))
+        whole = F.transform("vec", lambda x: F.floor(x * scale))
         return usable_vectors(table, id_col, vector_col).select("id", whole.alias("v")).distinct()
 
     stored_rows, stored_queries = stored(quantised(rows), "quantised-rows"), stored(quantised(queries), "quantised-queries")

@@ -53,16 +53,17 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return F.when(best.isNotNull(), F.struct(best["rule"].alias("rule"), best["verdict"].alias("verdict")))
 
 
-def _sequences(urls: DataFrame, order: int) -> DataFrame:
-    """``urls`` with one row for each character (and the end): ``gram`` holds it and the ``order - 1`` before it."""
-    padded = F.concat(F.lit(_START * (order - 1)), "url", F.lit(_END))
-    places = F.sequence(F.lit(1), F.length("url") + 1)
-    return urls.withColumn("gram", F.explode(F.transform(places, lambda i: F.substr(padded, i, F.lit(order)))))
+def _sequences(urls: DataFrame, order: int, *kept: str) -> DataFrame:
+    """The ``kept`` columns with one row for each character (and the end) of ``url``: ``gram`` holds it and the ``order - 1`` before it."""
+    characters = F.split(F.concat(F.lit(_START * (order - 1)), "url", F.lit(_END)), "")
+    # the list of characters beside itself, each time one further on: a gram is what stands side by side
+    beside = F.arrays_zip(*[F.slice(characters, at, F.length("url") + 1) for at in range(1, order + 1)])
+    return urls.select(*kept, F.explode(F.transform(beside, lambda z: F.concat(*[z[str(i)] for i in range(order)]))).alias("gram"))
 
 
 def context_table(judged: DataFrame, order: int) -> DataFrame:
     """For each context seen in judged URLs (``url``, ``verdict``): its counts, and those of each next character."""
-    grams = _sequences(judged, order).groupBy("gram").agg(
+    grams = _sequences(judged, order, "verdict").groupBy("gram").agg(
         F.count_if(F.col("verdict") == ALLOW).alias("allow"), F.count_if(F.col("verdict") == BLOCK).alias("block")
     )
     contexts = grams.select("*", F.explode(F.sequence(F.lit(1), F.lit(order - 1))).alias("size")).select(
@@ -89,8 +90,8 @@ def _log_ratio(levels: Column, prior: float) -> Column:
 
 
 def url_scores(urls: DataFrame, contexts: DataFrame, order: int, prior: float) -> DataFrame:
-    """``(url, score)``: mean log ratio over the characters of each distinct ``url``."""
-    sequences = _sequences(urls.select("url"), order)
+    """``(number, score)``: mean log ratio over the characters of each ``url``, which ``number`` stands for."""
+    sequences = _sequences(urls, order, "number")
     # each distinct sequence is scored once, however many URLs share it
     wanted = sequences.select("gram").distinct().select("gram", F.explode(F.sequence(F.lit(1), F.lit(order - 1))).alias("size"))
     looked_up = wanted.withColumn("context", F.substr("gram", F.lit(order) - F.col("size"), F.col("size"))).join(contexts, "context", "left")
@@ -103,7 +104,7 @@ def url_scores(urls: DataFrame, contexts: DataFrame, order: int, prior: float) -
     ratios = looked_up.groupBy("gram").agg(F.sort_array(F.collect_list(level)).alias("levels")).select(
         "gram", _log_ratio(F.col("levels"), prior).alias("ratio")
     )
-    return sequences.join(ratios, "gram").groupBy("url").agg(F.avg("ratio").alias("score"))
+    return sequences.join(ratios, "gram").groupBy("number").agg(F.avg("ratio").alias("score"))
 
 
 def calibrated_border(scored: DataFrame) -> float:
@@ -148,12 +149,12 @@ def judge_urls(
     judged = parsed.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     urls = stored(
         judged.select("url", F.col("fit.verdict").alias("verdict")).distinct()
-        .withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(held_out)) == 0),
+        .withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(held_out)) == 0).withColumn("number", F.monotonically_increasing_id()),
         "distinct-urls",
     )
     contexts = stored(context_table(urls.where("verdict IS NOT NULL AND NOT held_out"), order), "url-contexts")
     scored = stored(
-        url_scores(urls.where("verdict IS NULL OR held_out"), contexts, order, prior).join(urls.select("url", "verdict"), "url"), "url-scores"
+        url_scores(urls.where("verdict IS NULL OR held_out"), contexts, order, prior).join(urls.select("number", "url", "verdict"), "number"), "url-scores"
     )
     known = {row[0] for row in urls.where("verdict IS NOT NULL").select("verdict").distinct().collect()}
     border = calibrated_border(scored.where("verdict IS NOT NULL")) if len(known) == 2 else float("-inf")
