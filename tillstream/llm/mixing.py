@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from tillstream.llm.shared import carried, restored, stored
 
 
-_COPIES = 4096
-
-
 def _unit(*parts: Column) -> Column:
     """A number in [0, 1) hashed from ``parts``."""
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / F.lit(float(1 << 53))
@@ -106,12 +103,9 @@ def mix_sources(
     )
     joined = packed.join(steps, F.col("doc_source").eqNullSafe(F.col("source")), "left")
     times = F.when(F.col("steps").isNull(), 1).otherwise(F.col("first") + F.size(F.filter("steps", lambda p: p <= _unit(F.col("draw")))))
-    # in two steps, so that no list of copies gets long
-    last = F.col("times")
-    blocks = joined.withColumn("times", times).where("times > 0").select(
-        "row", "draw", "times", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(last, F.lit(1)) - 1, F.lit(_COPIES).cast("long"))).alias("start")
+    copies = joined.withColumn("times", times).where("times > 0").select(
+        "row", "draw", F.explode(F.sequence(F.lit(1).cast("long"), F.greatest("times", F.lit(1)))).alias("copy")
     )
-    copies = blocks.select("row", "draw", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + _COPIES, last))).alias("copy"))
     place = F.xxhash64(F.lit(seed + 1), "draw", F.col("copy").cast("int"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shuffled = copies.withColumn("place", place).repartition(parts, "place").sortWithinPartitions("place")
