@@ -21,6 +21,7 @@ _LOCAL_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}
 # Surrounding white space that number parsing ignores.
 _WHITESPACE = " \t\n\r\f\u000b"
 _SPACES_TABS = " \t"
+_LARGEST_EXPONENT = 400
 
 
 def _col(c: Column | str) -> Column:
@@ -45,13 +46,27 @@ def _number_text(c: Column) -> Column:
     return F.when(stripped.rlike(_DECIMAL_NUMBER), stripped)
 
 
+def _exponent_applied(text: Column) -> tuple[Column, Column]:
+    """Digits before and after the point of a number with an exponent, once the exponent has moved the point.
+
+    Exact for any number of digits; both are NULL for exponents beyond a few hundred.
+    """
+    integer = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
+    digits = F.concat(integer, F.regexp_extract(text, r"\.([0-9]*)", 1))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int")
+    point = F.when(F.abs(exponent) <= _LARGEST_EXPONENT, F.length(integer) + exponent)
+    before = F.greatest(point, F.lit(0))
+    return F.rpad(F.substr(digits, F.lit(1), before), before, "0"), F.substr(digits, before + 1)
+
+
 def parse_quantity(c: Column | str) -> Column:
     """Decimal text truncated toward zero to a 32-bit int ('6.7' -> 6, '3e10' -> NULL)."""
     text = _number_text(_col(c))
     # without an exponent, the digits before the point are the number cut toward zero
     whole = F.regexp_extract(text, r"^[+-]?[0-9]*", 0)
     plain = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
-    return F.when(text.rlike("[eE]"), text.try_cast("decimal(38,10)").try_cast("int")).when(text.isNotNull(), plain)
+    shifted = F.concat(F.regexp_extract(text, "^-?", 0), F.lit("0"), _exponent_applied(text)[0]).try_cast("int")
+    return F.when(text.rlike("[eE]"), shifted).when(text.isNotNull(), plain)
 
 
 def parse_price(c: Column | str) -> Column:
@@ -81,13 +96,15 @@ def canonical_customer_id(c: Column | str) -> Column:
     """
     c = _col(c)
     core = F.btrim(c, F.lit(_SPACES_TABS))
-    number = F.when(core.rlike(r"^[^eE]*[eE]") & core.rlike(_DECIMAL_NUMBER), core).try_cast("decimal(38,10)")
-    scaled = F.when(number == F.floor(number), number.try_cast("decimal(38,0)").cast("string"))
-    # without an exponent the text itself tells whether the number is whole, however long it is
+    before, after = _exponent_applied(core)
+
+    def signed(digits: Column) -> Column:
+        digits = F.ltrim(digits, F.lit("0"))
+        return F.when(digits == "", F.lit("0")).when(core.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
+
     plain = core.rlike(r"^[+-]?([0-9]+\.?0*|\.0+)\z")
-    digits = F.regexp_extract(core, r"^[+-]?0*([0-9]*)", 1)
-    signed = F.when(digits == "", F.lit("0")).when(core.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
-    return F.when(plain, signed).otherwise(F.coalesce(scaled, trim_spaces(c)))
+    scaled = core.rlike(r"^[^eE]*[eE]") & core.rlike(_DECIMAL_NUMBER) & after.rlike(r"^0*\z")
+    return F.when(plain, signed(F.regexp_extract(core, r"^[+-]?([0-9]*)", 1))).when(scaled, signed(before)).otherwise(trim_spaces(c))
 
 
 def canonical_customer_sql(expr: str) -> str:

@@ -33,9 +33,11 @@ WORKBOOK_SUFFIX = ".xlsx"
 # at the field's start; anywhere else it is text. Possessive quantifiers keep
 # the match linear on long fields.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
-_RECORD_FIELD = r'(?:"(?:[^"]++|"")*+"?[^,\r\n]*+|[^,\r\n]*+)'
+# LF and CRLF end a record; a carriage return alone is text.
+_PLAIN = r'(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD_FIELD = rf'(?:"(?:[^"]++|"")*+"?{_PLAIN}|{_PLAIN})'
 # One CSV record: fields between commas, up to a line break outside quotes; blank lines are none.
-_CSV_RECORD = rf'(?=[^\r\n]){_RECORD_FIELD}(?:,{_RECORD_FIELD})*+'
+_CSV_RECORD = rf'(?=[^\n])(?!\r\n){_RECORD_FIELD}(?:,{_RECORD_FIELD})*+'
 # One field of a record that has a comma put before it, so that each match takes one comma.
 _CSV_FIELD = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 
@@ -66,23 +68,28 @@ def _spread(exports: DataFrame) -> DataFrame:
     return exports.repartition(n, "file_name")
 
 
+def _csv_text() -> Column:
+    """Content of a CSV file without its byte-order mark; NULL if it is not UTF-8."""
+    return F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^\ufeff", "")
+
+
 def _csv_records(csv_files: DataFrame) -> DataFrame:
     """(file_name, header fields, record_number, record fields) for every CSV data record."""
-    text = F.regexp_replace(F.decode("content", "UTF-8"), "^\ufeff", "")
+    text = _csv_text()
     records = F.regexp_extract_all(text, F.lit(_CSV_RECORD), 0)
     with_header = csv_files.select("file_name", records.alias("_records")).select(
-        "file_name", "_records", _parse_csv_record(F.col("_records")[0]).alias("_header")
+        "file_name", "_records", parse_csv_record(F.col("_records")[0]).alias("_header")
     )
     split = with_header.select("file_name", "_header", F.posexplode("_records").alias("_pos", "_record"))
     return split.where(F.col("_pos") > 0).select(
         "file_name",
         "_header",
         F.col("_pos").cast("long").alias("record_number"),
-        _parse_csv_record(F.col("_record")).alias("_fields"),
+        parse_csv_record(F.col("_record")).alias("_fields"),
     )
 
 
-def _parse_csv_record(record: Column) -> Column:
+def parse_csv_record(record: Column) -> Column:
     """A CSV record as an array of its fields, quotes removed and doubled quotes undone."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
 
@@ -94,7 +101,7 @@ def _parse_csv_record(record: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def _by_header(header: Column, fields: Column, name: str) -> Column:
+def field_by_header(header: Column, fields: Column, name: str) -> Column:
     pos = F.array_position(header, F.lit(name))
     return F.when(pos > 0, F.get(fields, pos.cast("int") - 1))
 
@@ -106,20 +113,22 @@ def csv_export_scan(exports: DataFrame) -> DataFrame:
     return recs.select(
         "file_name",
         "record_number",
-        *[null_if_token(_by_header(F.col("_header"), F.col("_fields"), c)).alias(c) for c in SOURCE_COLUMNS],
+        *[null_if_token(field_by_header(F.col("_header"), F.col("_fields"), c)).alias(c) for c in SOURCE_COLUMNS],
     )
 
 
 def _decode_workbooks(batches):
     for pdf in batches:
         for name, content in zip(pdf["file_name"], pdf["content"]):
-            _, records = workbook.header_and_records(bytes(content))
             chunk = []
-            for record_number, cells in records:
-                chunk.append({"file_name": name, "record_number": record_number, **{c: cells.get(c) for c in SOURCE_COLUMNS}})
-                if len(chunk) >= 10000:
-                    yield pd.DataFrame(chunk, columns=SCAN_SCHEMA.fieldNames())
-                    chunk = []
+            try:
+                for record_number, cells in workbook.header_and_records(bytes(content))[1]:
+                    chunk.append({"file_name": name, "record_number": record_number, **{c: cells.get(c) for c in SOURCE_COLUMNS}})
+                    if len(chunk) >= 10000:
+                        yield pd.DataFrame(chunk, columns=SCAN_SCHEMA.fieldNames())
+                        chunk = []
+            except workbook.DAMAGED:
+                pass  # the column contract rejects the file
             if chunk:
                 yield pd.DataFrame(chunk, columns=SCAN_SCHEMA.fieldNames())
 
@@ -140,18 +149,23 @@ def _workbook_headers(batches):
     for pdf in batches:
         rows = []
         for name, content in zip(pdf["file_name"], pdf["content"]):
-            header, _ = workbook.header_and_records(bytes(content))
+            try:
+                header, records = workbook.header_and_records(bytes(content))
+                for _ in records:
+                    pass  # damage may lie behind the header
+            except workbook.DAMAGED:
+                header = None
             rows.append({"file_name": name, "header": header})
         yield pd.DataFrame(rows, columns=["file_name", "header"])
 
 
 def export_headers(exports: DataFrame) -> DataFrame:
-    """(file_name, header names in file order) of every accepted export."""
+    """(file_name, header names in file order) of every accepted export; the header of a damaged file is NULL."""
     csv_files = exports.where(F.col("file_name").endswith(CSV_SUFFIX))
-    text = F.regexp_replace(F.decode("content", "UTF-8"), "^\ufeff", "")
+    text = _csv_text()
     first = F.regexp_extract(text, _CSV_RECORD, 0)
     csv_headers = csv_files.select(
-        "file_name", _parse_csv_record(first).alias("header")
+        "file_name", parse_csv_record(first).alias("header")
     )
     books = _spread(exports.where(F.col("file_name").endswith(WORKBOOK_SUFFIX)).select("file_name", "content"))
     book_headers = books.mapInPandas(_workbook_headers, "file_name string, header array<string>")
@@ -159,13 +173,19 @@ def export_headers(exports: DataFrame) -> DataFrame:
 
 
 def column_contract_check(exports: DataFrame) -> DataFrame:
-    """Per accepted export: header, expected names it lacks, extra names, and whether it passes."""
+    """Per accepted export: header, expected names it lacks, extra names, and whether it passes.
+
+    A CSV that is not UTF-8 or a workbook that cannot be opened has no header and does not pass.
+    """
+    return check_headers(export_headers(exports))
+
+
+def check_headers(headers: DataFrame) -> DataFrame:
+    """``headers`` with what the column contract says about each ``header``: missing and extra names, and whether it passes."""
     expected = F.array(*[F.lit(c) for c in SOURCE_COLUMNS])
-    headers = export_headers(exports)
+    known = F.coalesce("header", F.array().cast("array<string>"))
+    missing = F.array_except(expected, known)
     return headers.select(
-        "file_name",
-        "header",
-        F.filter(expected, lambda c: ~F.array_contains(F.col("header"), c)).alias("missing"),
-        F.filter("header", lambda c: ~F.array_contains(expected, c)).alias("extra"),
-        (F.size(F.filter(expected, lambda c: ~F.array_contains(F.col("header"), c))) == 0).alias("passed"),
+        "*", missing.alias("missing"), F.filter(known, lambda c: ~F.array_contains(expected, c)).alias("extra"),
+        (F.size(missing) == 0).alias("passed"),
     )

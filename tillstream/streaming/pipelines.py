@@ -30,7 +30,7 @@ from tillstream.functions import as_money_decimal, round_money
 from tillstream.operators import curate
 from tillstream.plans.warehouse import Warehouse
 from tillstream.schemas import BRONZE_SCHEMA, SILVER_SCHEMA, STATUS_COMPLETED
-from tillstream.sources.bronze import base_name, land_exports, read_bronze
+from tillstream.sources.bronze import base_name, land_exports, read_bronze, read_landed
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -203,9 +203,8 @@ def start_warehouse_load(exports: DataFrame, warehouse: Warehouse, checkpoint: s
         for f in files:
             one = batch.where(F.col("file_name") == F.lit(f["file_name"]))
             land_exports(spark, one, warehouse.path("bronze"))
-            landed = read_bronze(spark, warehouse.path("bronze")).where(
-                (F.col("ingestion_date") == F.lit(f["batch_date"]))
-                & (F.col("source_file") == F.regexp_extract(F.lit(f["file_name"]), r"([^/]*)$", 1))
+            landed = read_landed(spark, warehouse.path("bronze")).where(
+                (F.col("ingestion_date") == F.lit(f["batch_date"])) & (F.col("file_name") == F.lit(f["file_name"]))
             )
             warehouse.load_batch(
                 landed, f["batch_date"], source_file=f["file_name"], mode="replace",
