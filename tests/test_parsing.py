@@ -25,7 +25,7 @@ def _one(spark, expr, value, typ="string"):
     "text,expected",
     [("6", 6), ("6.0", 6), ("6.7", 6), ("-6.7", -6), (" 12", 12), ("+3", 3), ("1e2", 100), ("NA", None),
      ("abc", None), ("1,25", None), ("3e10", None), ("", None), (None, None), ("2147483648", None), ("0x10", None),
-     ("6.99999999999e0", 6), ("-1.29e1", -12), ("1234e-2", 12), ("5e-1", 0), ("0e999", None), ("0.00000000000000000000012e23", 12), ("1e400", None), (".5e1", 5)],
+     ("6.99999999999e0", 6), ("-1.29e1", -12), ("1234e-2", 12), ("5e-1", 0), ("0e999", 0), ("1e-999999999999", 0), ("1e999999999999", None), ("0.00000000000000000000012e23", 12), ("1e400", None), (".5e1", 5)],
 )
 def test_quantity(spark, text, expected):
     assert _one(spark, parse_quantity, text) == expected
@@ -54,7 +54,7 @@ def test_local_timestamp(spark, text, expected):
     "raw,expected",
     [("17850", "17850"), ("17850.0", "17850"), (" 17850 ", "17850"), ("\t17850", "17850"), ("017850", "17850"),
      ("G1000042", "G1000042"), ("", ""), ("  ", ""), (" GUEST7 ", "GUEST7"), ("-5.00", "-5"), ("17850.5", "17850.5"),
-     ("1e-11", "1e-11"), ("1e30", "1" + "0" * 30), ("1.785e4", "17850"), ("-1.5e1", "-15"), ("0e5", "0"), ("12.0e-1", "12.0e-1"), ("120e-1", "12")],
+     ("1e-11", "1e-11"), ("1e30", "1" + "0" * 30), ("1.785e4", "17850"), ("-1.5e1", "-15"), ("0e999", "0"), ("1e999", "1e999"), ("12.0e-1", "12.0e-1"), ("120e-1", "12")],
 )
 def test_canonical_customer_id(spark, raw, expected):
     assert _one(spark, canonical_customer_id, raw) == expected

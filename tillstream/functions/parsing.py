@@ -21,7 +21,7 @@ _LOCAL_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}
 # Surrounding white space that number parsing ignores.
 _WHITESPACE = " \t\n\r\f\u000b"
 _SPACES_TABS = " \t"
-_LARGEST_EXPONENT = 400
+_MOST_DIGITS = 400
 
 
 def _col(c: Column | str) -> Column:
@@ -49,12 +49,13 @@ def _number_text(c: Column) -> Column:
 def _exponent_applied(text: Column) -> tuple[Column, Column]:
     """Digits before and after the point of a number with an exponent, once the exponent has moved the point.
 
-    Exact for any number of digits; both are NULL for exponents beyond a few hundred.
+    Exact up to ``_MOST_DIGITS`` digits before the point; larger numbers get more digits than that.
     """
-    integer = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    digits = F.concat(integer, F.regexp_extract(text, r"\.([0-9]*)", 1))
-    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int")
-    point = F.when(F.abs(exponent) <= _LARGEST_EXPONENT, F.length(integer) + exponent)
+    digits = F.concat(F.regexp_extract(text, r"^[+-]?([0-9]*)", 1), F.regexp_extract(text, r"\.([0-9]*)", 1))
+    written = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1)
+    beyond = F.length(digits) + _MOST_DIGITS
+    exponent = F.coalesce(written.try_cast("int"), F.when(written.startswith("-"), -beyond).otherwise(beyond))
+    point = F.length(F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)) + F.greatest(-beyond, F.least(beyond, exponent))
     before = F.greatest(point, F.lit(0))
     return F.rpad(F.substr(digits, F.lit(1), before), before, "0"), F.substr(digits, before + 1)
 
@@ -103,7 +104,7 @@ def canonical_customer_id(c: Column | str) -> Column:
         return F.when(digits == "", F.lit("0")).when(core.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
 
     plain = core.rlike(r"^[+-]?([0-9]+\.?0*|\.0+)\z")
-    scaled = core.rlike(r"^[^eE]*[eE]") & core.rlike(_DECIMAL_NUMBER) & after.rlike(r"^0*\z")
+    scaled = core.rlike(r"^[^eE]*[eE]") & core.rlike(_DECIMAL_NUMBER) & after.rlike(r"^0*\z") & (F.length(F.ltrim(before, F.lit("0"))) <= _MOST_DIGITS)
     return F.when(plain, signed(F.regexp_extract(core, r"^[+-]?([0-9]*)", 1))).when(scaled, signed(before)).otherwise(trim_spaces(c))
 
 
