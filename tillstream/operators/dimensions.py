@@ -58,9 +58,9 @@ def add_new_members(
     present = existing.where(F.col(existing_natural_col).isNotNull()).select(
         F.col(existing_natural_col).alias(natural_col)
     )
-    new = candidates.join(present.distinct(), natural_col, "left_anti")
+    new = candidates.join(present.distinct(), natural_col, "left_anti").checkpoint(eager=True)
     start = max_key(existing, key_col) if start is None else start
-    keyed = assign_sequential_keys(new, ["first_batch", natural_col], key_col, start)
+    keyed = assign_sequential_keys(new, ["first_batch", natural_col], key_col, start, rows=new.count())
     return keyed.select(key_col, F.col(natural_col).alias(existing_natural_col), *attribute_cols)
 
 

@@ -1,19 +1,23 @@
 """Fact load: resolve silver lines to dimension keys and number the new facts.
 
-The lookups are three equi-joins, not point queries for each line; adaptive query execution broadcasts a
-dimension when its measured size is under the broadcast threshold and
-otherwise sort-merge joins it, splitting skewed keys (one wholesale
-customer, one dominant country) across tasks.
+The lookups are three equi-joins, not point queries for each line. The members
+to look up are stored first: Spark broadcasts them if their measured size is
+under the broadcast threshold. Otherwise it sort-merge joins them and splits
+skewed keys (one wholesale customer, one dominant country) across tasks, which
+it can do only if a join's other side is not aggregated in the same step.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import canonical_customer_id, date_key
 from tillstream.operators.keys import assign_sequential_keys
 from tillstream.schemas import FACT_COLUMNS
+from tillstream.sources.tables import stored
 
 
 def member_lookup(dim: DataFrame, natural_col: str, key_col: str, as_col: str) -> DataFrame:
@@ -29,12 +33,18 @@ def resolve_line_keys(
     silver: DataFrame, products: DataFrame, customers: DataFrame, countries: DataFrame
 ) -> DataFrame:
     """Silver lines with ``product_key``, ``customer_key`` and ``country_key`` (NULL when unmatched)."""
+    looked_up = [
+        (products, "product_id", "product_key", "product_id"), (customers, "customer_id", "customer_key", "_customer"),
+        (countries, "country_name", "country_key", "country"),
+    ]
+    members = [
+        member_lookup(dim, natural, key, "member").select(F.lit(key).alias("kind"), "member", F.col(key).alias("key")) for dim, natural, key, _ in looked_up
+    ]
+    known = stored(reduce(DataFrame.unionByName, members), "members")
     lines = silver.withColumn("_customer", canonical_customer_id("customer_id"))
-    return (
-        lines.join(member_lookup(products, "product_id", "product_key", "product_id"), "product_id", "left")
-        .join(member_lookup(customers, "customer_id", "customer_key", "_customer"), "_customer", "left")
-        .join(member_lookup(countries, "country_name", "country_key", "country"), "country", "left")
-    )
+    for _, _, key, column in looked_up:
+        lines = lines.join(known.where(F.col("kind") == key).select(F.col("member").alias(column), F.col("key").alias(key)), column, "left")
+    return lines
 
 
 def line_key_resolution(
@@ -113,10 +123,10 @@ def fact_candidates(resolved: DataFrame, extra_cols: tuple[str, ...] = ()) -> Da
     )
 
 
-def number_facts(candidates: DataFrame, start: int, extra_cols: tuple[str, ...] = ()) -> DataFrame:
+def number_facts(candidates: DataFrame, start: int, extra_cols: tuple[str, ...] = (), rows: int | None = None) -> DataFrame:
     """``sales_key`` = start + 1, ... by (ingestion_date, transaction_id, product_id), NULLs first."""
     keyed = assign_sequential_keys(
-        candidates, ["ingestion_date", "transaction_id", "product_id"], "sales_key", start
+        candidates, ["ingestion_date", "transaction_id", "product_id"], "sales_key", start, rows=rows
     )
     return keyed.select(*FACT_COLUMNS, *extra_cols)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 _PID = "_rank_pid"
 _POS = "_rank_pos"
+_ONE_TASK_ROWS = 20_000
 
 
 def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
@@ -40,11 +41,15 @@ def assign_sequential_keys(
     key_col: str,
     start: int = 0,
     num_partitions: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``key_col`` = start + 1, start + 2, ... following ``order_cols`` ascending.
 
-    The order must be total (no ties) for the keys to be reproducible.
+    The order must be total (no ties) for the keys to be reproducible. If the
+    caller knows the number of ``rows`` and it is small, one task numbers them.
     """
+    if rows is not None and rows <= _ONE_TASK_ROWS:
+        return df.withColumn(key_col, (F.lit(start) + F.row_number().over(Window.orderBy(*order_cols))).cast("long"))
     n = _partition_count(df, num_partitions)
     ranged = (
         df.repartitionByRange(n, *order_cols)

@@ -31,8 +31,12 @@ def _check(order: int, violations):
     )
 
 
-def quality_checks(facts: DataFrame) -> DataFrame:
-    """The four fact checks, computed in one pass: (check_order, check_name, violations, passed)."""
+#: Counts that the four checks need; those of parts of the facts add up to those of the whole.
+CHECK_COUNTS = ("fact_rows", "missing_keys", "negative_revenues", "negative_prices")
+
+
+def check_counts() -> list:
+    """Aggregates over facts, named as in ``CHECK_COUNTS``."""
     any_key_null = (
         F.col("date_key").isNull()
         | F.col("product_key").isNull()
@@ -40,17 +44,27 @@ def quality_checks(facts: DataFrame) -> DataFrame:
         | F.col("country_key").isNull()
     )
     bad_revenue = (F.col("revenue") < 0) & ~F.col("transaction_status").isin(STATUS_RETURN, STATUS_CANCELLED)
-    counts = facts.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(any_key_null).alias("keys_present"),
-        F.count_if(F.coalesce(bad_revenue, F.lit(False))).alias("revenue_sign"),
-        F.count_if(F.col("unit_price") < 0).alias("price_sign"),
-    )
+    counts = (F.count(F.lit(1)), F.count_if(any_key_null), F.count_if(F.coalesce(bad_revenue, F.lit(False))), F.count_if(F.col("unit_price") < 0))
+    return [count.alias(name) for count, name in zip(counts, CHECK_COUNTS)]
+
+
+def quality_checks(facts: DataFrame) -> DataFrame:
+    """The four fact checks, computed in one pass: (check_order, check_name, violations, passed)."""
+    return checks_from_counts(facts.agg(*check_counts()))
+
+
+def summary_checks(summary: DataFrame) -> DataFrame:
+    """The four checks from stored counts of parts of the facts."""
+    return checks_from_counts(summary.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in CHECK_COUNTS]))
+
+
+def checks_from_counts(counts: DataFrame) -> DataFrame:
+    """The four check rows from one row of counts."""
     checks = F.array(
-        _check(1, F.when(F.col("rows") == 0, 1).otherwise(0)),
-        _check(2, F.col("keys_present")),
-        _check(3, F.col("revenue_sign")),
-        _check(4, F.col("price_sign")),
+        _check(1, F.when(F.col("fact_rows") == 0, 1).otherwise(0)),
+        _check(2, F.col("missing_keys")),
+        _check(3, F.col("negative_revenues")),
+        _check(4, F.col("negative_prices")),
     )
     rows = counts.select(F.inline(checks))
     return rows.select(

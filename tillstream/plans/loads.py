@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,8 +11,7 @@ from tillstream.operators import quality
 from tillstream.operators.curate import typed_bronze, valid_line_condition
 from tillstream.plans.warehouse import Warehouse, parse_batch_date
 from tillstream.sources.bronze import bronze_lines, delivery_report, land_exports, read_bronze
-from tillstream.sources.exports import column_contract_check
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_table, work_root
 
 LOAD_LOG_COLUMNS = (
     "files", "rejected_files", "raw_rows", "valid_rows", "silver_rows", "fact_rows", "unresolved_rows",
@@ -22,14 +20,6 @@ LOAD_LOG_COLUMNS = (
 LOAD_LOG_SCHEMA = f"batch_date date, {', '.join(f'{c} long' for c in LOAD_LOG_COLUMNS[:-1])}, first_failed_check string"
 
 
-def work_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's tables inside the cluster's shared checkpoint folder."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set a shared checkpoint folder (spark.checkpoint.dir) before running load jobs")
-    return f"{base.rstrip('/')}/tillstream/{name}-{uuid.uuid4().hex}"
-
-
 def attach_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
     """A warehouse under ``root`` on top of the existing warehouse tables of ``data_dir``."""
     return Warehouse(
@@ -64,26 +54,27 @@ def daily_warehouse_load(
     """
     batch = parse_batch_date(batch)
     day_files = exports.where(F.col("batch_date") == F.lit(batch))
-    land_exports(spark, day_files, warehouse.path("bronze"))
+    contract = land_exports(spark, day_files, warehouse.path("bronze"))
     landed = read_bronze(spark, warehouse.path("bronze")).where(F.col("ingestion_date") == F.lit(batch))
     new_facts = warehouse.load_batch(landed, batch, source_file=None, mode="replace", replace_all_files=True)
     checks = warehouse.record_quality(batch)
-    log_daily_load(warehouse, batch, day_files, landed, checks)
+    log_daily_load(warehouse, batch, day_files, contract, landed, checks)
     if fail_on_quality:
         quality.enforce_quality_gate(checks)
     return new_facts
 
 
-def log_daily_load(warehouse: Warehouse, batch, files: DataFrame, landed: DataFrame, checks: DataFrame) -> None:
+def log_daily_load(
+    warehouse: Warehouse, batch, files: DataFrame, contract: DataFrame, landed: DataFrame, checks: DataFrame
+) -> None:
     """Store the batch date's row of the load log; a rerun replaces it.
 
     The row tells what the tables hold for the date, not what the last
     attempt did, so a rerun leaves it as it was.
     """
-    contract = column_contract_check(files).where("passed")
     typed = typed_bronze(landed)
     counted = {
-        "files": files, "accepted_files": contract, "raw_rows": landed, "valid_rows": typed.where(valid_line_condition()),
+        "files": files, "accepted_files": contract.where("passed"), "raw_rows": landed, "valid_rows": typed.where(valid_line_condition()),
         "silver_rows": warehouse.silver(batch), "fact_rows": warehouse.own_facts(batch), "unresolved_rows": warehouse.unresolved(batch),
     }
     for name in ("product", "customer", "country"):
@@ -191,3 +182,9 @@ def load_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_runs(spark, data_dir, warehouse, read_table(spark, data_dir, "load_runs"))
     return natural_facts(warehouse)
 
+
+def revenue_restatement_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every requested load; each run's changes to the monthly figures that were published before it."""
+    warehouse = attach_warehouse(spark, data_dir, work_root(spark, "restatements"))
+    replay_runs(spark, data_dir, warehouse, read_table(spark, data_dir, "load_runs"))
+    return warehouse.restatements()

@@ -8,6 +8,10 @@ Layout under the warehouse root (all Parquet):
   added by this warehouse (append-only, with the batch that added them),
 * ``fact_sales/ingestion_date=D/load=L`` - facts, with the source file as a column,
 * ``unresolved/ingestion_date=D/load=L`` - silver lines that loaded no fact,
+* ``revenue_summary/ingestion_date=D/load=L`` - partial results of each batch's facts,
+  from which reports and quality checks are answered,
+* ``restatements/run_id=R``, ``run_checks/run_id=R`` - what each run changed in the
+  monthly figures, and the quality checks after it,
 * ``commits`` - which load of each batch is current, and the finished runs.
 
 An existing warehouse (dimension members and facts loaded elsewhere) can be
@@ -29,12 +33,12 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tillstream.operators import curate, dimensions, facts, quality
+from tillstream.operators import curate, dimensions, facts, quality, summaries
 from tillstream.schemas import (
     DIM_COUNTRY_SCHEMA,
     DIM_CUSTOMER_SCHEMA,
@@ -69,7 +73,9 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 #: Tables stored batch by batch, each batch in the folder of the load that wrote it last.
-BATCH_TABLES = ("silver", "fact_sales", "unresolved")
+BATCH_TABLES = ("silver", "fact_sales", "unresolved", "revenue_summary")
+RESTATEMENT_SCHEMA = "run_id long, month date, old_lines long, new_lines long, old_revenue double, new_revenue double"
+RUN_CHECK_SCHEMA = "run_id long, check_order int, check_name string, violations long, passed boolean"
 
 
 def parse_batch_date(value) -> dt.date:
@@ -109,6 +115,7 @@ class Warehouse:
         }
         # The base tables are read-only, so their largest keys are looked up once.
         self._base_max: dict[str, int] = {}
+        self._base_summary: DataFrame | None = None
         self._commits: dict[tuple[str, dt.date], tuple[str, int | None]] | None = None
         self._commit_no = 0
 
@@ -202,6 +209,38 @@ class Warehouse:
     def _partition_path(self, name: str, batch: dt.date) -> str:
         return f"{self.path(name)}/ingestion_date={batch.isoformat()}"
 
+    def summary(self, until: dt.date | None = None, instead: dict[dt.date, str | None] | None = None) -> DataFrame:
+        """Summary of all facts (of batches up to ``until``); ``instead`` names other folders for single batches."""
+        instead = instead or {}
+        own = self._read_batches(
+            "revenue_summary", summaries.SUMMARY_SCHEMA, lambda batch: batch not in instead and (until is None or batch <= until)
+        )
+        for folder in filter(None, instead.values()):
+            own = own.unionByName(self._read_load("revenue_summary", summaries.SUMMARY_SCHEMA, folder))
+        if self.base["fact_sales"] is None:
+            return own
+        if self._base_summary is None:  # the base facts never change, so they are read once
+            self._base_summary = summaries.summarise_facts(self.base["fact_sales"]).checkpoint(eager=True)
+        return self._base_summary.unionByName(own)
+
+    def restatements(self) -> DataFrame:
+        """Months whose published figures a finished run changed: lines and revenue before and after it."""
+        return self._of_finished_runs("restatements", RESTATEMENT_SCHEMA)
+
+    def run_checks(self) -> DataFrame:
+        """The four quality checks after each finished run."""
+        return self._of_finished_runs("run_checks", RUN_CHECK_SCHEMA)
+
+    def _of_finished_runs(self, name: str, schema: str) -> DataFrame:
+        return self._read(name, T.StructType.fromDDL(schema)).join(self.run_log(), "run_id", "left_semi")
+
+    def _log_run(self, run_id: int, batch: dt.date, summary_folder: str | None) -> None:
+        """Store what the run is about to change; a run repeated after a stop writes the same rows again."""
+        after = self.summary(instead={batch: summary_folder})
+        restated = summaries.restated_months(self.summary(), after)
+        restated.coalesce(1).write.mode("overwrite").parquet(f"{self.path('restatements')}/run_id={run_id}")
+        quality.summary_checks(after).write.mode("overwrite").parquet(f"{self.path('run_checks')}/run_id={run_id}")
+
     def _write_load(self, name: str, schema: T.StructType, batch: dt.date, rows: DataFrame) -> str:
         """Write a batch's rows to a new folder, which readers see once it is committed; returns its relative path."""
         folder = f"{name}/ingestion_date={batch.isoformat()}/load=v{uuid.uuid4().hex}"
@@ -285,9 +324,10 @@ class Warehouse:
         )
         candidates = facts.fact_candidates(resolved)
         first, last, loaded = replaced.agg(F.min("sales_key"), F.max("sales_key"), F.count("sales_key")).first()
-        if loaded and last - first + 1 == loaded and candidates.count() <= loaded:
+        count = candidates.count()
+        if loaded and last - first + 1 == loaded and count <= loaded:
             start = first - 1  # a reload takes its own keys again, so unchanged facts keep theirs
-        new = facts.number_facts(candidates, start).withColumn(
+        new = facts.number_facts(candidates, start, rows=count).withColumn(
             "source_file", F.lit(source_file).cast("string")
         )
         unresolved = facts.unresolved_from(resolved).withColumn("source_file", F.lit(source_file).cast("string"))
@@ -296,7 +336,9 @@ class Warehouse:
             kept_unresolved = kept_unresolved.where(
                 F.lit(False) if replace_all_files else ~F.col("source_file").eqNullSafe(F.lit(source_file))
             )
-        loads = [self._fact_load(batch, kept.unionByName(new.select(*STORED_FACT_SCHEMA.fieldNames())))]
+        loads = self._fact_loads(batch, kept.unionByName(new.select(*STORED_FACT_SCHEMA.fieldNames())))
+        if run_id is not None:
+            self._log_run(run_id, batch, loads[1][2])
         lost = kept_unresolved.unionByName(unresolved.select(*UNRESOLVED_SCHEMA.fieldNames()))
         loads.append(("unresolved", batch, self._write_load("unresolved", UNRESOLVED_SCHEMA, batch, lost), None))
         if silver_folder:
@@ -304,10 +346,16 @@ class Warehouse:
         self.commit(loads, run_id)
         return new.select(*FACT_COLUMNS)
 
-    def _fact_load(self, batch: dt.date, rows: DataFrame) -> tuple[str, dt.date, str, int]:
-        """Write a batch's facts; the entry for ``commit`` holds their largest key, so later loads need no scan for it."""
-        folder = self._write_load("fact_sales", STORED_FACT_SCHEMA, batch, rows)
-        return "fact_sales", batch, folder, dimensions.max_key(self._read_load("fact_sales", STORED_FACT_SCHEMA, folder), "sales_key")
+    def _fact_loads(self, batch: dt.date, rows: DataFrame) -> list[tuple[str, dt.date, str, int | None]]:
+        """Write a batch's facts and their summary; entries for ``commit``.
+
+        The largest key is taken while writing, so that later loads need no scan for it.
+        """
+        keys = Observation()
+        folder = self._write_load("fact_sales", STORED_FACT_SCHEMA, batch, rows.observe(keys, F.max("sales_key").alias("largest")))
+        written = self._read_load("fact_sales", STORED_FACT_SCHEMA, folder)
+        summary = self._write_load("revenue_summary", summaries.SUMMARY_SCHEMA, batch, summaries.summarise_facts(written))
+        return [("fact_sales", batch, folder, keys.get["largest"] or 0), ("revenue_summary", batch, summary, None)]
 
     def clean_duplicate_facts(self) -> list[dt.date]:
         """Keep one fact (the smallest key) of each group loaded twice; rewrite only affected batches.
@@ -322,15 +370,18 @@ class Warehouse:
         affected = [r[0] for r in groups.where("_n > 1").select("ingestion_date").distinct().collect()]
         kept = groups.select(*STORED_FACT_SCHEMA.fieldNames())
         if affected:
-            self.commit([self._fact_load(batch, kept.where(F.col("ingestion_date") == F.lit(batch))) for batch in affected])
+            self.commit([load for batch in affected for load in self._fact_loads(batch, kept.where(F.col("ingestion_date") == F.lit(batch)))])
         return affected
 
     def clear_batch(self, batch: dt.date, run_id: int | None = None) -> None:
         """Remove every fact this warehouse loaded for ``batch``."""
-        self.commit([("fact_sales", batch, None, None), ("unresolved", batch, None, None)], run_id)
+        if run_id is not None:
+            self._log_run(run_id, batch, None)
+        self.commit([(name, batch, None, None) for name in ("fact_sales", "unresolved", "revenue_summary")], run_id)
 
     def quality_checks(self, until: dt.date | None = None) -> DataFrame:
-        return quality.quality_checks(self.facts(until))
+        """The four checks over all facts (of batches up to ``until``), from the stored counts of each batch."""
+        return quality.summary_checks(self.summary(until))
 
     def record_quality(self, batch: dt.date) -> DataFrame:
         """Run the four checks over all facts up to ``batch`` and store their results for it; returns them as stored."""

@@ -1,7 +1,9 @@
-"""Reading the named Parquet tables of a data folder."""
+"""Named Parquet tables of a data folder, and intermediate tables in the shared checkpoint folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,3 +15,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def work_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's tables inside the cluster's shared checkpoint folder."""
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set a shared checkpoint folder (spark.checkpoint.dir) before running load jobs")
+    return f"{base.rstrip('/')}/tillstream/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a shared Parquet table and read again, so that Spark plans with its measured size."""
+    path = work_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
