@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_query
-from tillstream.operators import audits, curate, quality, reports, sales
-from tillstream.plans import batch_jobs
+from tillstream.operators import audits, curate, fact_repair, quality, reports, sales
+from tillstream.plans import batch_jobs, repairs
 
 WAREHOUSE = ["warehouse_facts", "warehouse_products", "warehouse_customers", "warehouse_countries"]
 
@@ -21,6 +21,7 @@ CASES = [
     (batch_jobs.revenue_by_weekday, reports.REVENUE_BY_WEEKDAY_SQL),
     (batch_jobs.quality_gate, quality.QUALITY_GATE_SQL),
     (batch_jobs.fact_duplicate_loads, quality.FACT_DUPLICATE_LOADS_SQL),
+    (repairs.stored_facts_repair, fact_repair.STORED_FACTS_REPAIR_SQL),
     (batch_jobs.key_uniqueness_audit, quality.KEY_UNIQUENESS_AUDIT_SQL),
 ]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import canonical_customer_id
 from tillstream.operators import (
-    abc_classes, audits, curate, dimensions, facts, forecast, product_history, quality, reports, reversals, sales, segments,
+    abc_classes, audits, curate, dimensions, facts, forecast, product_groups, product_history, quality, reports, reversals, sales, segments,
 )
 from tillstream.sources.tables import read_table
 
@@ -155,6 +155,13 @@ def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_history.dim_product_history(versions, dimensions.load_dim_product(products, silver))
 
 
+def product_master_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of product codes that stand for one product, from all lines and the product dimension."""
+    silver = _silver_checkpointed(spark, data_dir, "product_id", "product_name", "revenue")
+    names = ["product_id", "product_name"]
+    return product_groups.product_master_groups(silver.select(*names).unionByName(_dims(spark, data_dir)[0].select(*names)), silver)
+
+
 def dim_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     _, customers, _ = _dims(spark, data_dir)
     return dimensions.load_dim_customer(customers, _silver(spark, data_dir))
