@@ -109,7 +109,8 @@ def encode_text(text: Column | str, rank_file: bytes) -> Column:
         codec = load_codec(rank_file)
         return pa.array([codec.encode(text.as_py()).tobytes() for text in texts], pa.binary())
 
-    return encode(text)
+    # marked so that Spark encodes once and does not repeat it for each use of the ids
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column | str, rank_file: bytes) -> Column:
