@@ -9,7 +9,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tillstream.llm import components, neighbours, simhash, topk, url_filter, urls
+from tillstream.llm import neighbours, simhash, topk, url_filter, urls
+from tillstream.operators import components
 
 
 def test_fingerprint_of_short_and_repeated_words():
