@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import date_from_key, money_sum
 from tillstream.schemas import FACT_COLUMNS, STATUS_CANCELLED, STATUS_RETURN
+from tillstream.sources.tables import stored
 
 CHECK_NAMES = ("not_empty", "keys_present", "revenue_sign", "price_sign")
 
@@ -178,10 +179,18 @@ def fact_duplicate_loads(facts: DataFrame) -> DataFrame:
 
 
 def fact_duplicate_cleanup(facts: DataFrame) -> DataFrame:
-    """The fact table with each duplicate group reduced to its row with the smallest ``sales_key``."""
+    """The fact table with each duplicate group reduced to its row with the smallest ``sales_key``.
+
+    Equal hashes tell which batches may hold duplicates. Only those are
+    regrouped; all other facts pass as they are.
+    """
     cols = _fact_value_columns()
-    kept = facts.groupBy(*cols).agg(F.min("sales_key").alias("sales_key"))
-    return kept.select(*FACT_COLUMNS)
+    hashed = facts.select("ingestion_date", F.xxhash64(*cols).alias("hash"))
+    suspect = stored(hashed.groupBy("ingestion_date", "hash").count().where("count > 1").select("ingestion_date").distinct(), "suspect-batches")
+    in_suspect = F.col("ingestion_date").eqNullSafe(F.col("suspect_date"))
+    dates = suspect.select(F.col("ingestion_date").alias("suspect_date"))
+    kept = facts.join(dates, in_suspect, "left_semi").groupBy(*cols).agg(F.min("sales_key").alias("sales_key"))
+    return facts.join(dates, in_suspect, "left_anti").select(*FACT_COLUMNS).unionByName(kept.select(*FACT_COLUMNS))
 
 
 def duplicated_batches(facts: DataFrame) -> DataFrame:
