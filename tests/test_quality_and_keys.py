@@ -74,3 +74,14 @@ def test_count_smaller_matches_brute_force(spark):
     for i, v in enumerate(values):
         want = None if v is None else sum(1 for w in values if w is not None and w < v)
         assert got[i] == want
+
+
+def test_repeated_keys_are_found_in_their_ranges(spark):
+    keys = [*range(1, 70_000), 5, 5, 40_000, -3, -3, 0, None, None]
+    facts = spark.createDataFrame([(k,) for k in keys], "sales_key long")
+    products = spark.createDataFrame([(1, "a"), (2, "a"), (2, "A")], "product_key int, product_id string")
+    none = spark.createDataFrame([], "customer_key int, customer_id string, country_key int, country_name string")
+    found = quality.key_uniqueness_audit(products, none, none, facts)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        ("product_id", "a", 2), ("product_key", "2", 2), ("sales_key", "-3", 2), ("sales_key", "40000", 2), ("sales_key", "5", 3),
+    ]

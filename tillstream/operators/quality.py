@@ -87,6 +87,19 @@ def enforce_quality_gate(checks: DataFrame) -> list:
     return rows
 
 
+def _ranges_with_repeats(df: DataFrame, key: str) -> DataFrame:
+    """The rows of those ranges of a whole-number key that hold a value more than once.
+
+    A range of neighbouring keys is one bitmap. It has fewer bits set than
+    rows if a key repeats, so only the bitmaps are shuffled, not all keys.
+    """
+    value = F.col(key).cast("long")
+    bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(value)))
+    ranges = df.where(value.isNotNull()).groupBy(F.bitmap_bucket_number(value).alias("key_range")).agg(F.count(F.lit(1)).alias("rows"), bits.alias("bits"))
+    repeats = stored(ranges.where("rows > bits").select("key_range"), "key-ranges")
+    return df.join(repeats, F.bitmap_bucket_number(value) == F.col("key_range"), "left_semi")
+
+
 def key_uniqueness_audit(
     products: DataFrame, customers: DataFrame, countries: DataFrame, facts: DataFrame
 ) -> DataFrame:
@@ -102,8 +115,9 @@ def key_uniqueness_audit(
     ]
     parts = []
     for table, df, column in audited:
+        suspect = _ranges_with_repeats(df, column) if column.endswith("_key") else df
         repeated = (
-            df.where(F.col(column).isNotNull())
+            suspect.where(F.col(column).isNotNull())
             .groupBy(F.col(column).cast("string").alias("key_value"))
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)

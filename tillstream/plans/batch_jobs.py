@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import canonical_customer_id
 from tillstream.operators import (
-    abc_classes, audits, curate, dimensions, facts, forecast, product_groups, product_history, quality, reports, reversals, sales, segments,
+    abc_classes, audits, curate, dimensions, facts, forecast, product_groups, product_history, quality, recommendations, reports,
+    reversals, sales, segments,
 )
 from tillstream.sources.tables import read_table
 
@@ -348,3 +349,7 @@ def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.weekly_demand_forecast(_silver_checkpointed(spark, data_dir))
 
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["customer_id", "product_id", "quantity", "transaction_status", "transaction_date"]
+    return recommendations.product_recommendations(_silver_checkpointed(spark, data_dir, *columns))

@@ -7,14 +7,11 @@ rewrites the same partitions instead of adding rows twice:
 
 * bronze: each export file owns its ``(ingestion_date, source_file)``
   partition, replaced by dynamic partition overwrite;
-* silver: arriving lines are staged per ``(ingestion_date, epoch)``; the
-  silver partitions of the batch dates a micro-batch touches are then
-  recomputed from everything staged for those dates, so the survivor of a
-  (batch, invoice, product) key is the right one even when a better version
-  arrives in a later micro-batch;
-* revenue by country and day keeps exact partial sums per batch date, so
-  a late line for an old day changes that day's total and a replaced
-  duplicate stops counting;
+* silver: streaming state holds the survivor of each (batch, invoice,
+  product) key, so a better version that arrives in a later micro-batch
+  replaces it, and the work follows the lines that arrive;
+* revenue by country and day stores exact changes, so a late line for an old
+  day changes that day's total and a replaced duplicate stops counting;
 * the warehouse load treats each accepted file as one batch and rewrites
   its fact rows, so a replayed file adds nothing.
 """
@@ -29,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions import as_money_decimal, round_money
 from tillstream.operators import curate
 from tillstream.plans.warehouse import Warehouse
-from tillstream.schemas import BRONZE_SCHEMA, SILVER_SCHEMA, STATUS_COMPLETED
+from tillstream.schemas import LINE_KEY, SILVER_SCHEMA, STATUS_COMPLETED, TYPED_COLUMNS
 from tillstream.sources.bronze import base_name, land_exports, read_bronze, read_landed
 
 EXPORT_SCHEMA = T.StructType(
@@ -63,87 +60,94 @@ def start_bronze_ingest(exports: DataFrame, bronze_root: str, checkpoint: str, t
 
 # --- silver ---------------------------------------------------------------------------
 
+CHANGE_SCHEMA = T.StructType([SILVER_SCHEMA[c] for c in TYPED_COLUMNS] + [T.StructField("epoch", T.LongType())])
 
-def _stage(batch: DataFrame, staging_root: str, epoch_id: int) -> list:
-    staged = batch.select(*BRONZE_SCHEMA.fieldNames()).withColumn("epoch", F.lit(epoch_id).cast("long"))
-    _dynamic_overwrite(staged, staging_root, "ingestion_date", "epoch")
-    return [r[0] for r in batch.select("ingestion_date").distinct().collect()]
 
+def start_silver_curation(
+    lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, on_change=None
+) -> StreamingQuery:
+    """Curate a stream of bronze lines; ``read_silver`` gives the result.
 
-def _staged_for(spark: SparkSession, staging_root: str, dates: list) -> DataFrame:
-    schema = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    staged = spark.read.schema(schema).parquet(staging_root)
-    return staged.where(F.col("ingestion_date").isin(dates))
+    Spark's state holds the surviving line of each (batch, invoice, product)
+    key. A micro-batch looks up the keys of its own lines only, and stores
+    their survivors under ``<root>/survivors``. Large feeds need the RocksDB
+    state store, which keeps state on disk.
+    """
+    survivors = curate.dedup_invoice_lines(curate.filter_valid_lines(curate.coerce_line_types(curate.standardize_lines(lines))))
 
+    def keep(batch: DataFrame, epoch_id: int) -> None:
+        changed = batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        _dynamic_overwrite(changed, f"{root}/survivors", "ingestion_date", "epoch")
+        if on_change is not None:
+            on_change(epoch_id)
 
-def curate_affected_batches(spark: SparkSession, staging_root: str, silver_root: str, dates: list) -> DataFrame:
-    """Recompute and replace the silver partitions of ``dates`` from all lines staged for them."""
-    silver = curate.curate_silver(_staged_for(spark, staging_root, dates)).checkpoint(eager=True)
-    _dynamic_overwrite(silver.select(*SILVER_SCHEMA.fieldNames()), silver_root, "ingestion_date")
-    return silver
+    writer = survivors.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_silver_curation(
-    lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, on_silver=None
-) -> StreamingQuery:
-    """Curate a stream of bronze lines into ``<root>/silver`` with per-batch deduplication kept exact."""
-    spark = lines.sparkSession
-    staging_root, silver_root = f"{root}/staged_lines", f"{root}/silver"
-
-    def curate_epoch(batch: DataFrame, epoch_id: int) -> None:
-        dates = _stage(batch, staging_root, epoch_id)
-        if not dates:
-            return
-        silver = curate_affected_batches(spark, staging_root, silver_root, dates)
-        if on_silver is not None:
-            on_silver(silver, dates)
-
-    writer = lines.writeStream.foreachBatch(curate_epoch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def _survivors(spark: SparkSession, root: str) -> DataFrame:
+    """Each key's survivor after every micro-batch that had lines for it."""
+    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{root}/survivors")
+
+
+def _measured(survivors: DataFrame) -> DataFrame:
+    return curate.derive_line_measures(curate.classify_transaction_status(survivors))
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(SILVER_SCHEMA).parquet(f"{root}/silver").select(*SILVER_SCHEMA.fieldNames())
+    """Silver as of the last finished micro-batch: a key's survivor only ever gives way to a better one."""
+    return _measured(curate.dedup_invoice_lines(_survivors(spark, root))).select(*SILVER_SCHEMA.fieldNames())
 
 
 # --- revenue by country and day --------------------------------------------------------
 
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_date", T.DateType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("line_count", T.LongType()),
-        T.StructField("revenue_sum", T.DecimalType(38, 10)),
-        T.StructField("ingestion_date", T.DateType()),
-    ]
-)
+REVENUE_CHANGE_SCHEMA = "transaction_date date, country string, lines long, priced_lines long, revenue decimal(38,10), epoch long"
+
+
+def revenue_changes(spark: SparkSession, root: str, epoch_id: int) -> DataFrame:
+    """What one micro-batch changed per business day and country: its survivors, less those that they replace."""
+    stored = _survivors(spark, root)
+    now = stored.where(F.col("epoch") == epoch_id)
+    dates = [r[0] for r in now.select("ingestion_date").distinct().collect()]
+    of_dates = F.col("ingestion_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        of_dates = F.col("ingestion_date").isNull() | of_dates
+    keys = now.select(*[F.col(c).alias(f"new_{c}") for c in LINE_KEY])
+    same_key = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in LINE_KEY]
+    before = stored.where((F.col("epoch") < epoch_id) & of_dates).join(keys, same_key, "left_semi")
+    signed = now.select(*TYPED_COLUMNS, F.lit(1).alias("sign")).unionByName(
+        curate.dedup_invoice_lines(before).withColumn("sign", F.lit(-1))
+    )
+    money = as_money_decimal("revenue")
+    return (
+        _measured(signed)
+        .where(F.col("transaction_date").isNotNull() & F.col("country").isNotNull())
+        .groupBy("transaction_date", "country")
+        .agg(
+            F.sum("sign").alias("lines"),
+            F.sum(F.when(money.isNotNull(), F.col("sign")).otherwise(0)).alias("priced_lines"),
+            F.sum(F.when(F.col("sign") > 0, money).otherwise(-money)).cast("decimal(38,10)").alias("revenue"),
+        )
+    )
 
 
 def start_revenue_by_country_day(lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep exact revenue partials per (batch date, business day, country) as lines stream in."""
-    partial_root = f"{root}/revenue_partials"
-
-    def refresh(silver: DataFrame, dates: list) -> None:
-        partial = (
-            silver.where(F.col("transaction_date").isNotNull() & F.col("country").isNotNull())
-            .groupBy("ingestion_date", "transaction_date", "country")
-            .agg(F.count(F.lit(1)).alias("line_count"), F.sum(as_money_decimal("revenue")).alias("revenue_sum"))
-        )
-        partial = partial.checkpoint(eager=True)
-        # Each touched batch date is rewritten whole, even when none of its lines count any more.
-        for d in dates:
-            rows = partial.where(F.col("ingestion_date") == F.lit(d)).drop("ingestion_date")
-            rows.write.mode("overwrite").parquet(f"{partial_root}/ingestion_date={d.isoformat()}")
+    """Curate lines as they stream in, and store what each micro-batch changes in revenue per business day and country."""
+
+    def refresh(epoch_id: int) -> None:
+        revenue_changes(lines.sparkSession, root, epoch_id).write.mode("overwrite").parquet(f"{root}/revenue_changes/epoch={epoch_id}")
 
-    return start_silver_curation(lines, root, checkpoint, trigger, on_silver=refresh)
+    return start_silver_curation(lines, root, checkpoint, trigger, on_change=refresh)
 
 
 def revenue_by_country_day(spark: SparkSession, root: str) -> DataFrame:
-    """Current totals per business day and country from the stored partials."""
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{root}/revenue_partials")
-    return partials.groupBy("transaction_date", "country").agg(
-        F.sum("line_count").cast("long").alias("line_count"), round_money(F.sum("revenue_sum")).alias("revenue")
+    """Current totals per business day and country: the sum of all stored changes."""
+    changes = spark.read.schema(REVENUE_CHANGE_SCHEMA).parquet(f"{root}/revenue_changes")
+    totals = changes.groupBy("transaction_date", "country").agg(
+        F.sum("lines").alias("line_count"), F.sum("priced_lines").alias("priced"), F.sum("revenue").alias("total")
     )
+    revenue = F.when(F.col("priced") > 0, round_money("total"))
+    return totals.where("line_count > 0").select("transaction_date", "country", "line_count", revenue.alias("revenue"))
 
 
 # --- hourly windows with a lateness limit ----------------------------------------------
