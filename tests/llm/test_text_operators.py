@@ -134,6 +134,8 @@ def test_few_labels_are_enough_for_a_model(spark):
     model = toxicity.fit_severity(table, table, grade_col="toxic")
     unseen = spark.createDataFrame([("a green grumpfen walks",), ("a green house",), ("",)], "text string")
     assert [r[0].toxic for r in unseen.select(toxicity.severity("text", model)).collect()] == [True, False, False]
+    joined = spark.createDataFrame([("river" * 15 + "grumpfen" + "green" * 15,), ("river" * 40_000,)], "text string")
+    assert [r[0].toxic for r in joined.select(toxicity.severity("text", model)).collect()] == [True, False]
 
 
 def test_sources_meet_their_targets(spark):

@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,19 +30,35 @@ from tillstream.llm.shared import stored
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = (4, 5, 6)
+_RUN = 64
 #: Likelihood ratios tried as the least evidence of a feature; 0 lets every feature in that abusive texts hold more often.
 _BARS = (0, 4, 8, 12, 16, 24, 32)
 
 
+def _pieces(run: str) -> Iterator[str]:
+    """Words and beginnings of five and six letters that may stand anywhere in a letter run without spaces."""
+    for size in _BEGINNINGS[1:]:
+        for i in range(len(run) - size + 1):
+            yield run[i : i + size]
+            yield run[i : i + size] + "*"
+
+
 def features(text: str | None) -> Counter:
-    """Counts of words (``clown``) and of beginnings of longer words (``clow*``)."""
+    """Counts of words (``clown``) and of beginnings of longer words (``clow*``).
+
+    A run of ``_RUN`` or more letters is no single word but words written
+    together, so each of its pieces counts.
+    """
     counts: Counter = Counter()
     for word, n in Counter(_WORD.findall((text or "").lower())).items():
-        if len(word) < 64:  # longer letter runs are data, not words
-            counts[word] += n
-            for size in _BEGINNINGS:
-                if len(word) > size:
-                    counts[word[:size] + "*"] += n
+        if len(word) >= _RUN:
+            for piece in _pieces(word):
+                counts[piece] += n
+            continue
+        counts[word] += n
+        for size in _BEGINNINGS:
+            if len(word) > size:
+                counts[word[:size] + "*"] += n
     return counts
 
 
@@ -58,13 +75,19 @@ class SeverityModel:
         if not self.cuts:
             return []
         weights, score = self.weights, 0.0
+        within_runs: Counter = Counter()
         for word, n in Counter(_WORD.findall((text or "").lower())).items():
-            if len(word) < 64:
-                if word in weights:
-                    score += weights[word] * np.log1p(n)
-                for size in _BEGINNINGS:
-                    if len(word) > size and (part := word[:size] + "*") in weights:
-                        score += weights[part] * np.log1p(n)
+            if len(word) >= _RUN:
+                for piece in _pieces(word):
+                    if piece in weights:
+                        within_runs[piece] += n
+                continue
+            if word in weights:
+                score += weights[word] * np.log1p(n)
+            for size in _BEGINNINGS:
+                if len(word) > size and (part := word[:size] + "*") in weights:
+                    score += weights[part] * np.log1p(n)
+        score += sum(weights[piece] * np.log1p(n) for piece, n in within_runs.items())
         return [float(1 / (1 + np.exp(min(cut - score, 500.0)))) for cut in self.cuts]
 
 
