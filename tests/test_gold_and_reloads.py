@@ -81,3 +81,23 @@ def test_reloading_an_older_day_keeps_its_keys(spark, scratch):
     assert sorted(map(str, warehouse.own_facts().collect())) == before
     results = spark.read.parquet(warehouse.path("quality_results"))
     assert results.groupBy("ingestion_date").agg(F.count_if("passed").alias("n")).select("n").distinct().collect() == [(4,)]
+
+
+def test_tables_stored_side_by_side_join_without_a_shuffle(spark, scratch):
+    facts = spark.range(5_000).select("id", (F.col("id") % 700).alias("customer_key"), F.lit(2.0).alias("revenue"))
+    customers = spark.range(600).select(F.col("id").alias("customer_key"), F.concat(F.lit("c"), "id").alias("customer_id"))
+    names = ("facts_by_customer", "customers_by_key")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        gold.store_side_by_side(facts, customers, "customer_key", names, scratch, 4)
+        joined = spark.table(names[0]).join(spark.table(names[1]), "customer_key")
+        per_customer = joined.groupBy("customer_key", "customer_id").agg(F.sum("revenue").alias("revenue"))
+        plan = per_customer._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        plain = facts.join(customers, "customer_key").groupBy("customer_key", "customer_id").agg(F.sum("revenue").alias("revenue"))
+        assert per_customer.exceptAll(plain).count() == 0 and per_customer.count() == 600
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")

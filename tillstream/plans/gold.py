@@ -59,6 +59,20 @@ def register_gold_tables(spark: SparkSession, data_dir: str) -> None:
     calendar_rows(dates).createOrReplaceTempView("dim_date")
 
 
+def store_side_by_side(facts: DataFrame, dim: DataFrame, key: str, names: tuple[str, str], root: str, buckets: int) -> None:
+    """Store facts and one dimension as catalog tables in buckets of ``key``, so that joining them on it shuffles neither.
+
+    This pays for a dimension too large to broadcast that is joined often. All
+    facts of one member lie in one bucket: where a few members hold much of the
+    facts, keep the plain tables, whose joins split such members.
+    ``names`` are the tables of facts and dimension; ``root`` holds their files.
+    """
+    for rows, name in zip((facts, dim), names):
+        # one task for each bucket, so that each is one sorted file
+        placed = rows.repartition(buckets, key)
+        placed.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", f"{root}/{name}").saveAsTable(name)
+
+
 def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with the attributes of its date, product, customer and country; NULL where a key has no member."""
     register_gold_tables(spark, data_dir)
