@@ -64,53 +64,53 @@ def add_new_members(
     return keyed.select(key_col, F.col(natural_col).alias(existing_natural_col), *attribute_cols)
 
 
-def product_candidates(silver: DataFrame) -> DataFrame:
+def product_candidates(silver: DataFrame, batch_col: str = "ingestion_date") -> DataFrame:
     """Per product code: first batch and the smallest non-NULL name in that batch."""
     per_batch = (
         silver.where(F.col("product_id").isNotNull())
-        .groupBy("product_id", "ingestion_date")
+        .groupBy("product_id", batch_col)
         .agg(F.min("product_name").alias("name"))
     )
     return per_batch.groupBy("product_id").agg(
-        F.min("ingestion_date").alias("first_batch"),
-        F.min_by("name", "ingestion_date").alias("product_name"),
+        F.min(batch_col).alias("first_batch"),
+        F.min_by("name", batch_col).alias("product_name"),
     )
 
 
-def customer_candidates(silver: DataFrame) -> DataFrame:
+def customer_candidates(silver: DataFrame, batch_col: str = "ingestion_date") -> DataFrame:
     """Per canonical customer id: the first batch that has it."""
     return (
         silver.where(F.col("customer_id").isNotNull())
-        .select(canonical_customer_id("customer_id").alias("customer_id"), "ingestion_date")
+        .select(canonical_customer_id("customer_id").alias("customer_id"), batch_col)
         .groupBy("customer_id")
-        .agg(F.min("ingestion_date").alias("first_batch"))
+        .agg(F.min(batch_col).alias("first_batch"))
     )
 
 
-def country_candidates(silver: DataFrame) -> DataFrame:
+def country_candidates(silver: DataFrame, batch_col: str = "ingestion_date") -> DataFrame:
     """Per country string, taken verbatim: the first batch that has it."""
     return (
         silver.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(F.min("ingestion_date").alias("first_batch"))
+        .agg(F.min(batch_col).alias("first_batch"))
     )
 
 
-def new_products(existing: DataFrame, silver: DataFrame, start: int | None = None) -> DataFrame:
+def new_products(existing: DataFrame, silver: DataFrame, start: int | None = None, batch_col: str = "ingestion_date", keep: tuple[str, ...] = ()) -> DataFrame:
     return add_new_members(
-        existing, product_candidates(silver), "product_id", "product_id", "product_key", ("product_name",), start
+        existing, product_candidates(silver, batch_col), "product_id", "product_id", "product_key", ("product_name", *keep), start
     )
 
 
-def new_customers(existing: DataFrame, silver: DataFrame, start: int | None = None) -> DataFrame:
+def new_customers(existing: DataFrame, silver: DataFrame, start: int | None = None, batch_col: str = "ingestion_date", keep: tuple[str, ...] = ()) -> DataFrame:
     return add_new_members(
-        existing, customer_candidates(silver), "customer_id", "customer_id", "customer_key", start=start
+        existing, customer_candidates(silver, batch_col), "customer_id", "customer_id", "customer_key", keep, start
     )
 
 
-def new_countries(existing: DataFrame, silver: DataFrame, start: int | None = None) -> DataFrame:
+def new_countries(existing: DataFrame, silver: DataFrame, start: int | None = None, batch_col: str = "ingestion_date", keep: tuple[str, ...] = ()) -> DataFrame:
     return add_new_members(
-        existing, country_candidates(silver), "country", "country_name", "country_key", start=start
+        existing, country_candidates(silver, batch_col), "country", "country_name", "country_key", keep, start
     )
 
 

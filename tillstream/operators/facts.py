@@ -86,7 +86,7 @@ def unresolved_reason():
     )
 
 
-def unresolved_from(resolved: DataFrame) -> DataFrame:
+def unresolved_from(resolved: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
     return resolved.where(~_loads(resolved)).select(
         "ingestion_date",
         "transaction_id",
@@ -95,6 +95,7 @@ def unresolved_from(resolved: DataFrame) -> DataFrame:
         "country",
         "transaction_date",
         unresolved_reason().alias("reason"),
+        *extra_cols,
     )
 
 

@@ -59,16 +59,17 @@ def summary_checks(summary: DataFrame) -> DataFrame:
     return checks_from_counts(summary.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in CHECK_COUNTS]))
 
 
-def checks_from_counts(counts: DataFrame) -> DataFrame:
-    """The four check rows from one row of counts."""
+def checks_from_counts(counts: DataFrame, *keep: str) -> DataFrame:
+    """The four check rows for each row of counts, with the columns to ``keep``."""
     checks = F.array(
         _check(1, F.when(F.col("fact_rows") == 0, 1).otherwise(0)),
         _check(2, F.col("missing_keys")),
         _check(3, F.col("negative_revenues")),
         _check(4, F.col("negative_prices")),
     )
-    rows = counts.select(F.inline(checks))
+    rows = counts.select(*keep, F.inline(checks))
     return rows.select(
+        *keep,
         F.col("check_order").cast("int"),
         "check_name",
         "violations",

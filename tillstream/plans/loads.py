@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import quality
 from tillstream.operators.curate import typed_bronze, valid_line_condition
+from tillstream.plans import bulk_loads
 from tillstream.plans.warehouse import Warehouse, parse_batch_date
+from tillstream.schemas import SOURCE_COLUMNS
 from tillstream.sources.bronze import bronze_lines, delivery_report, land_exports, read_bronze
 from tillstream.sources.tables import read_table, work_root
 
@@ -132,13 +134,17 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/ingest_report")
 
 
-def run_lines(spark: SparkSession, data_dir: str, source_file: str) -> DataFrame:
-    """Bronze lines a run names: landed ``invoice_lines`` of that file, else the delivered export."""
-    landed = read_table(spark, data_dir, "invoice_lines").where(F.col("source_file") == F.lit(source_file))
-    if landed.limit(1).count() > 0:
+def run_lines(spark: SparkSession, data_dir: str, contents: DataFrame) -> DataFrame:
+    """Bronze lines of the files that runs name (``item``, ``batch``, ``file``): landed ``invoice_lines`` of a file, else the delivered export."""
+    lines = read_table(spark, data_dir, "invoice_lines")
+    columns = [*SOURCE_COLUMNS, F.col("batch").alias("ingestion_date"), "item"]
+    landed = lines.join(contents, F.col("source_file") == F.col("file")).select(*columns)
+    others = contents.join(lines.select("source_file").distinct(), F.col("source_file") == F.col("file"), "left_anti")
+    if others.isEmpty():
         return landed
-    exports = read_table(spark, data_dir, "export_files").where(F.col("file_name") == F.lit(source_file))
-    return bronze_lines(exports).withColumn("source_file", F.lit(source_file))
+    exports = read_table(spark, data_dir, "export_files")
+    wanted = exports.join(others.select("file").distinct(), F.col("file_name") == F.col("file"), "left_semi")
+    return landed.unionByName(bronze_lines(wanted).join(contents, F.col("file_name") == F.col("file")).select(*columns))
 
 
 def natural_facts(warehouse: Warehouse) -> DataFrame:
@@ -158,22 +164,18 @@ def natural_facts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def replay_runs(spark: SparkSession, data_dir: str, warehouse: Warehouse, runs: DataFrame) -> None:
-    """Replay requested runs in (requested_at, run_id) order; finished runs are skipped on resume."""
+def replay_runs(spark: SparkSession, data_dir: str, warehouse: Warehouse, runs: DataFrame, runs_at_once: int = 1_000) -> None:
+    """Replay requested runs in (requested_at, run_id) order; finished runs are skipped on resume.
+
+    Up to ``runs_at_once`` runs are loaded, and finished, together.
+    """
     open_runs = runs.join(warehouse.run_log(), "run_id", "left_anti").orderBy("requested_at", "run_id")
-    for run in open_runs.select("run_id", "batch_date", "source_file", "load_mode").collect():
-        batch = parse_batch_date(run["batch_date"])
-        if run["source_file"] is None:
-            if run["load_mode"] == "replace":
-                warehouse.clear_batch(batch, run["run_id"])
-            else:
-                warehouse.commit(run_id=run["run_id"])
-        else:
-            lines = run_lines(spark, data_dir, run["source_file"])
-            warehouse.load_batch(
-                lines, batch, source_file=run["source_file"], mode=run["load_mode"],
-                replace_all_files=False, store_silver=False, run_id=run["run_id"],
-            )
+    requested = [
+        bulk_loads.Run(run_id, parse_batch_date(batch), file, mode)
+        for run_id, batch, file, mode in open_runs.select("run_id", "batch_date", "source_file", "load_mode").collect()
+    ]
+    for at in range(0, len(requested), runs_at_once):
+        bulk_loads.load_runs(warehouse, requested[at : at + runs_at_once], lambda contents: run_lines(spark, data_dir, contents))
 
 
 def load_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -179,12 +179,12 @@ class Warehouse:
     def countries(self) -> DataFrame:
         return self._with_base("dim_country", DIM_COUNTRY_SCHEMA)
 
-    def own_facts(self, batch: dt.date | None = None) -> DataFrame:
-        """Facts loaded by this warehouse, of one batch or of all."""
+    def own_facts(self, batch: dt.date | set[dt.date] | None = None) -> DataFrame:
+        """Facts loaded by this warehouse, of one batch, of some or of all."""
         return self._partition("fact_sales", STORED_FACT_SCHEMA, batch)
 
-    def unresolved(self, batch: dt.date | None = None) -> DataFrame:
-        """Silver lines that loaded no fact, of one batch or of all."""
+    def unresolved(self, batch: dt.date | set[dt.date] | None = None) -> DataFrame:
+        """Silver lines that loaded no fact, of one batch, of some or of all."""
         return self._partition("unresolved", UNRESOLVED_SCHEMA, batch)
 
     def facts(self, until: dt.date | None = None) -> DataFrame:
@@ -252,13 +252,14 @@ class Warehouse:
         return reader.parquet(self.path(folder)).select(*schema.fieldNames())
 
     def commit(
-        self, loads: Iterable[tuple[str, dt.date, str | None, int | None]] = (), run_id: int | None = None
+        self, loads: Iterable[tuple[str, dt.date, str | None, int | None]] = (), run_id: int | None = None, run_ids: Iterable[int] = ()
     ) -> None:
-        """Make ``loads`` (table, batch, folder or None for no rows, largest key) current and the run finished, at once."""
+        """Make ``loads`` (table, batch, folder or None for no rows, largest key) current and the runs finished, at once."""
         current = self._current()
         number = self._commit_no + 1
         loads = list(loads)
         rows = [(number, *load, run_id) for load in loads] or [(number, None, None, None, None, run_id)]
+        rows += [(number, None, None, None, None, finished) for finished in run_ids]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("commits"))
         self._commit_no = number
         for name, batch, folder, largest in loads:
@@ -266,11 +267,48 @@ class Warehouse:
             if folder is not None:
                 current[name, batch] = (folder, largest)
 
-    def _partition(self, name: str, schema: T.StructType, batch: dt.date | None) -> DataFrame:
-        return self._read_batches(name, schema, lambda b: batch in (None, b))
+    def _partition(self, name: str, schema: T.StructType, batch: dt.date | set[dt.date] | None) -> DataFrame:
+        return self._read_batches(name, schema, lambda b: b in batch if isinstance(batch, set) else batch in (None, b))
 
-    def add_members(self, silver: DataFrame, batch: dt.date) -> None:
-        """Append dimension members first seen in ``silver``, marked with ``batch``; existing members never change."""
+    def write_batches(
+        self, name: str, schema: T.StructType, rows: DataFrame, batches: set[dt.date], key_col: str | None = None
+    ) -> tuple[DataFrame, list[tuple[str, dt.date, str | None, int | None]]]:
+        """Write the rows of ``batches`` to new folders in one job; returns them as stored, and the entries for ``commit``."""
+        load = f"v{uuid.uuid4().hex}"
+        parted = rows.select(*schema.fieldNames(), F.lit(load).alias("load")).repartitionByRange("ingestion_date", schema.fieldNames()[0])
+        parted.write.mode("append").partitionBy("ingestion_date", "load").parquet(self.path(name))
+        try:
+            reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+            written = reader.parquet(f"{self.path(name)}/ingestion_date=*/load={load}").select(*schema.fieldNames())
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            written = self.spark.createDataFrame([], schema)
+        largest = F.max(key_col) if key_col else F.lit(None).cast("long")
+        found = dict(written.groupBy("ingestion_date").agg(largest).collect())
+        return written, [
+            (name, batch, f"{name}/ingestion_date={batch.isoformat()}/load={load}" if batch in found else None, found.get(batch)) for batch in sorted(batches)
+        ]
+
+    def write_run_rows(self, name: str, rows: DataFrame) -> None:
+        """Store what was found for each run, in place of what an attempt before left for it."""
+        rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.path(name))
+
+    def largest_sales_key(self) -> int:
+        """Largest key of all facts: read once for the base, and kept with each load for this warehouse's own."""
+        if "fact_sales" not in self._base_max:
+            base = self.base.get("fact_sales")
+            self._base_max["fact_sales"] = dimensions.max_key(base, "sales_key") if base is not None else 0
+        return max([self._base_max["fact_sales"], *(key or 0 for (name, _), (_, key) in self._current().items() if name == "fact_sales")])
+
+    def add_members(self, silver: DataFrame, batch: dt.date | None = None) -> None:
+        """Append dimension members first seen in ``silver``, marked with ``batch``; existing members never change.
+
+        Without ``batch``, ``silver`` holds several loads, which ``item`` numbers in
+        their order; members are added and marked as if each was loaded on its own.
+        """
+        if batch is None:
+            silver = silver.withColumn("_load", F.struct("item", "ingestion_date"))
         new_dates = dimensions.calendar_rows(silver).join(self.dim_date().select("date_key"), "date_key", "left_anti")
         new_dates.write.mode("append").parquet(self.path("dim_date"))
         for name, build, read, schema, key in (
@@ -279,7 +317,11 @@ class Warehouse:
             ("dim_country", dimensions.new_countries, self.countries, DIM_COUNTRY_SCHEMA, "country_key"),
         ):
             start = self._largest_key(name, schema, key)
-            added = build(read(), silver, start).withColumn("added_by", F.lit(batch))
+            if batch is None:
+                added = build(read(), silver, start, "_load", ("first_batch",))
+                added = added.withColumn("added_by", F.col("first_batch.ingestion_date")).drop("first_batch")
+            else:
+                added = build(read(), silver, start).withColumn("added_by", F.lit(batch))
             added.write.mode("append").parquet(self.path(name))
 
     def added_members(self, name: str) -> DataFrame:
@@ -389,6 +431,23 @@ class Warehouse:
         self.quality_checks(until=batch).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def record_daily_quality(self, batches: list[dt.date]) -> DataFrame:
+        """Store the four checks over all facts up to each of ``batches``, from running totals; returns them with ``ingestion_date``."""
+        counts = quality.CHECK_COUNTS
+        loaded = self._read("revenue_summary", summaries.SUMMARY_SCHEMA).select("ingestion_date", *counts)
+        # the base warehouse's facts come before all batches
+        base = self.summary(until=dt.date.min).select(F.lit(None).cast("date").alias("ingestion_date"), *counts)
+        days = self.spark.createDataFrame([(batch, *[0] * len(counts)) for batch in batches], loaded.schema)
+        totals = loaded.unionByName(base).unionByName(days).groupBy("ingestion_date").agg(*[F.sum(c).alias(c) for c in counts])
+        # one row for each batch, which one task can add up
+        so_far = Window.orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = totals.select("ingestion_date", *[F.sum(c).over(so_far).alias(c) for c in counts])
+        wanted = F.broadcast(days.select("ingestion_date"))
+        checks = quality.checks_from_counts(running.join(wanted, "ingestion_date"), "ingestion_date").checkpoint(eager=True)
+        writer = checks.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("ingestion_date").parquet(self.path("quality_results"))
+        return checks
+
     def load_batch(
         self,
         lines: DataFrame,
