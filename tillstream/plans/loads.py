@@ -38,11 +38,51 @@ def load_all_days(spark: SparkSession, data_dir: str, fail_on_quality: bool = Fa
     """A new warehouse with the daily load of every delivered batch date, in ascending order."""
     exports = read_table(spark, data_dir, "export_files")
     warehouse = attach_warehouse(spark, data_dir, work_root(spark, "daily-load"))
+    if not fail_on_quality:
+        load_days_together(spark, exports, warehouse)
+        return warehouse
     for row in exports.select("batch_date").distinct().orderBy("batch_date").collect():
-        daily_warehouse_load(spark, exports, warehouse, row[0], fail_on_quality=fail_on_quality)
+        daily_warehouse_load(spark, exports, warehouse, row[0])
     return warehouse
 
 
+def load_days_together(spark: SparkSession, exports: DataFrame, warehouse: Warehouse) -> None:
+    """Load every batch date of ``exports`` into a warehouse that has none of them, as daily loads in ascending order would.
+
+    Members, facts and their keys, the quality results and the load log of each
+    date are those of one load after another. The days become current at once,
+    so a failed check never stops the days after it; rerun a single one with
+    ``daily_warehouse_load``.
+    """
+    days = [row[0] for row in exports.select("batch_date").distinct().collect()]
+    if not days:
+        return
+    contract = land_exports(spark, exports, warehouse.path("bronze"))
+    landed = read_bronze(spark, warehouse.path("bronze"))
+    bulk_loads.load_batches(warehouse, landed, days)
+    checks = warehouse.record_daily_quality(days)
+    accepted = exports.join(contract.where("passed").select("file_name"), "file_name", "left_semi")
+    logged = _logged_counts(warehouse, exports, accepted, landed, set(days))
+    failed = checks.where("NOT passed").groupBy("ingestion_date").agg(F.min_by("check_name", "check_order").alias("first_failed_check"))
+    rows = logged.join(failed, F.col("batch_date") == F.col("ingestion_date"), "left").select("batch_date", *LOAD_LOG_COLUMNS)
+    rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(warehouse.path("load_log"))
+
+
+def _logged_counts(warehouse: Warehouse, files: DataFrame, accepted: DataFrame, landed: DataFrame, days: set) -> DataFrame:
+    """The counts of the load log for each of ``days``."""
+    counted = {
+        "files": (files, "batch_date"), "accepted_files": (accepted, "batch_date"), "raw_rows": (landed, "ingestion_date"),
+        "valid_rows": (typed_bronze(landed).where(valid_line_condition()), "ingestion_date"), "silver_rows": (warehouse.silver(days), "ingestion_date"),
+        "fact_rows": (warehouse.own_facts(days), "ingestion_date"), "unresolved_rows": (warehouse.unresolved(days), "ingestion_date"),
+        "new_products": (warehouse.added_members("dim_product"), "added_by"), "new_customers": (warehouse.added_members("dim_customer"), "added_by"),
+        "new_countries": (warehouse.added_members("dim_country"), "added_by"),
+    }
+    sizes = reduce(DataFrame.unionAll, [df.select(F.lit(name).alias("name"), F.col(day).alias("batch_date")) for name, (df, day) in counted.items()])
+    # one row for each date and counted table, turned into columns
+    rows = sizes.groupBy("batch_date").agg(*[F.count_if(F.col("name") == name).alias(name) for name in counted])
+    return rows.withColumn("rejected_files", F.col("files") - F.col("accepted_files"))
+
+
 def daily_warehouse_load(
     spark: SparkSession, exports: DataFrame, warehouse: Warehouse, batch, fail_on_quality: bool = True
 ) -> DataFrame:
