@@ -6,9 +6,9 @@ import datetime as dt
 
 import pytest
 
-from tillstream.operators.audits import rejected_lines
+from tillstream.operators.audits import judged_lines, rejected_lines
 from tillstream.operators.product_history import extend_versions, product_versions
-from tillstream.plans.corrections import reload_corrected_facts, replay_quarantine
+from tillstream.plans.corrections import reload_corrected_facts, replay_quarantine, replayed_lines
 from tillstream.schemas import BRONZE_SCHEMA, DIM_COUNTRY_SCHEMA, DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, SILVER_SCHEMA
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
@@ -76,6 +76,14 @@ def test_each_rejected_line_once(spark):
     assert got == [("1", "2", "duplicate"), ("1", "2", "duplicate"), ("1", "5", "duplicate"), ("None", "2", "bad_price")]
 
 
+def test_line_without_key_is_replayed_once(spark, scratch):
+    bronze = spark.createDataFrame([_line(None, None, customer=None), _line(None, None, customer=None)], BRONZE_SCHEMA)
+    files = bronze.select("ingestion_date", "source_file").distinct()
+    lines = spark.createDataFrame([_line(None, None), _line(None, None, quantity="1")], BRONZE_SCHEMA)
+    got = replayed_lines(judged_lines(bronze), files, judged_lines(lines)).collect()
+    assert [tuple(r)[1:] for r in got] == [(None, None, "no_customer", "replayed", "17850", 1, 1.5, 1.5)]
+
+
 def test_product_names_over_time(spark):
     days = [DAY + dt.timedelta(days=i) for i in range(4)]
     products = spark.createDataFrame([(2, "A", "other"), (1, "A", "old")], DIM_PRODUCT_SCHEMA)

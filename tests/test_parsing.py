@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +71,11 @@ def test_trim_keeps_tabs(spark):
 )
 def test_date_from_key(spark, key, expected):
     assert _one(spark, date_from_key, key, "int") == expected
+
+
+def test_generated_code_of_typed_lines_can_be_compiled(spark, capsys):
+    # the JVM interprets methods of more than 8,000 bytes, which takes several times as long
+    text = spark.range(10).select(F.col("id").cast("string").alias("text"))
+    text.select(parse_quantity("text"), canonical_customer_id("text")).explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000
