@@ -81,7 +81,7 @@ def rebuild_warehouse(bronze: DataFrame, exports: DataFrame, redeliveries: DataF
     spark = bronze.sparkSession
     lines, rejected = last_deliveries(bronze, exports, redeliveries)
     rejected.write.parquet(f"{root}/rejected_deliveries")
-    judged = stored(lines_with_reason(curate.curate_silver(lines)), "judged-lines")
+    judged = stored(lines_with_reason(stored(curate.curate_silver(lines), "curated")), "judged-lines")
     judged.where("reason IS NOT NULL").write.parquet(f"{root}/lines_without_fact")
     silver = judged.where("reason IS NULL").drop("reason")
 
@@ -95,7 +95,7 @@ def rebuild_warehouse(bronze: DataFrame, exports: DataFrame, redeliveries: DataF
         load(spark.createDataFrame([], schema), silver).write.parquet(f"{root}/{name}")
         members.append(spark.read.parquet(f"{root}/{name}"))
     natural = ("product_id", "_customer", "country")
-    candidates = facts.fact_candidates(facts.resolve_line_keys(silver, *members), natural[1:])
+    candidates = stored(facts.fact_candidates(facts.resolve_line_keys(silver, *members), natural[1:]), "candidates")
     new = write_batches(facts.number_facts(candidates, 0, natural), f"{root}/fact_sales")
     quality.enforce_quality_gate(quality.quality_checks(new.select(*FACT_COLUMNS)))
     return new.withColumnRenamed("_customer", "customer_id")
