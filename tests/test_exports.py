@@ -7,7 +7,8 @@ import io
 import zipfile
 
 from tillstream.sources import exports as X
-from tillstream.sources.bronze import bronze_lines
+from tillstream.sources import workbook
+from tillstream.sources.bronze import bronze_lines, land_exports, landed_files, read_bronze
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
@@ -115,3 +116,26 @@ def test_workbook_first_listed_sheet(spark):
     assert r3["record_number"] == 3 and r3["InvoiceNo"] is None and r3["UnitPrice"] == "0.1"
     headers = {r["file_name"]: r["header"] for r in X.export_headers(ex).collect()}
     assert headers["b/one.xlsx"][:2] == ["InvoiceNo", "StockCode"]
+
+
+def test_landing_reads_each_workbook_once(spark, scratch, monkeypatch):
+    decoded = spark.sparkContext.accumulator(0)
+    read = workbook.header_and_records
+
+    def counted(content):
+        decoded.add(1)
+        return read(content)
+
+    monkeypatch.setattr(workbook, "header_and_records", counted)
+    # made-up deliveries: two sound workbooks, one cut short, an export without records and one without prices
+    no_price = b"InvoiceNo,StockCode,Description,Quantity,InvoiceDate,CustomerID,Country\n1,A,B,1,2025-01-01,7,UK\n"
+    ex = _files(spark, [
+        ("a/one.xlsx", make_workbook()), ("a/two.xlsx", make_workbook()), ("a/cut.xlsx", make_workbook()[:300]),
+        ("a/none.csv", HEADER.encode()), ("a/some.csv", (HEADER + '\n1,A,"B, C",1,2025-01-01,2,7,UK\n').encode()), ("a/bad.csv", no_price),
+    ])
+    land_exports(spark, ex, f"{scratch}/bronze")
+    assert decoded.value == 3
+    counts = {r["source_file"]: r["count"] for r in read_bronze(spark, f"{scratch}/bronze").groupBy("source_file").count().collect()}
+    assert counts == {"one.xlsx": 2, "two.xlsx": 2, "some.csv": 1}
+    landed = {r["file_name"] for r in landed_files(spark, f"{scratch}/bronze").collect()}
+    assert landed == {"a/one.xlsx", "a/two.xlsx", "a/none.csv", "a/some.csv"}

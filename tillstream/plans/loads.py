@@ -12,7 +12,7 @@ from tillstream.operators.curate import typed_bronze, valid_line_condition
 from tillstream.plans import bulk_loads
 from tillstream.plans.warehouse import Warehouse, parse_batch_date
 from tillstream.schemas import SOURCE_COLUMNS
-from tillstream.sources.bronze import bronze_lines, delivery_report, land_exports, read_bronze
+from tillstream.sources.bronze import bronze_lines, delivery_report, land_exports, landed_files, read_bronze
 from tillstream.sources.tables import read_table, work_root
 
 LOAD_LOG_COLUMNS = (
@@ -57,11 +57,11 @@ def load_days_together(spark: SparkSession, exports: DataFrame, warehouse: Wareh
     days = [row[0] for row in exports.select("batch_date").distinct().collect()]
     if not days:
         return
-    contract = land_exports(spark, exports, warehouse.path("bronze"))
+    land_exports(spark, exports, warehouse.path("bronze"))
     landed = read_bronze(spark, warehouse.path("bronze"))
     bulk_loads.load_batches(warehouse, landed, days)
     checks = warehouse.record_daily_quality(days)
-    accepted = exports.join(contract.where("passed").select("file_name"), "file_name", "left_semi")
+    accepted = exports.join(landed_files(spark, warehouse.path("bronze")).select("file_name"), "file_name", "left_semi")
     logged = _logged_counts(warehouse, exports, accepted, landed, set(days))
     failed = checks.where("NOT passed").groupBy("ingestion_date").agg(F.min_by("check_name", "check_order").alias("first_failed_check"))
     rows = logged.join(failed, F.col("batch_date") == F.col("ingestion_date"), "left").select("batch_date", *LOAD_LOG_COLUMNS)
