@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tillstream.functions import parsing
 from tillstream.functions import (
     canonical_customer_id,
     date_from_key,
@@ -79,3 +80,10 @@ def test_generated_code_of_typed_lines_can_be_compiled(spark, capsys):
     text.select(parse_quantity("text"), canonical_customer_id("text")).explain(mode="codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8_000
+
+
+def test_usual_customer_numbers_take_no_slow_path(spark):
+    # padded numbers and those with a fraction of zeros are common; the rule for rare forms costs many times as much
+    raw = spark.createDataFrame([(text,) for text in ("17850", "17850.0", " 17850 ", "\t17850.00 ", "17850.")], "raw string")
+    usual = raw.where(F.col("raw").rlike(parsing.USUAL_CUSTOMER))
+    assert [r[0] for r in usual.select(canonical_customer_id("raw")).collect()] == ["17850"] * 5

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.sources.tables import local_table
+
 _PID = "_rank_pid"
 _POS = "_rank_pos"
 _ONE_TASK_ROWS = 20_000
@@ -31,8 +33,7 @@ def _offsets(ranged: DataFrame, weight: Column) -> DataFrame:
     for pid, w in sorted((r[0], int(r[1] or 0)) for r in totals):
         rows.append((pid, running))
         running += w
-    spark = ranged.sparkSession
-    return spark.createDataFrame(rows, f"{_PID} int, _before long")
+    return local_table(ranged.sparkSession, rows, f"{_PID} int, _before long")
 
 
 def assign_sequential_keys(

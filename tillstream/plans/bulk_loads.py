@@ -20,7 +20,7 @@ from tillstream.operators import curate, facts, quality, summaries
 from tillstream.operators.keys import assign_sequential_keys
 from tillstream.plans.warehouse import STORED_FACT_SCHEMA, UNRESOLVED_SCHEMA, Warehouse
 from tillstream.schemas import SILVER_SCHEMA
-from tillstream.sources.tables import stored
+from tillstream.sources.tables import local_table, stored
 
 
 class Run(NamedTuple):
@@ -87,16 +87,16 @@ def load_runs(warehouse: Warehouse, runs: list[Run], lines_of: Callable[[DataFra
     pairs = before.select("ingestion_date", "source_file").union(lost_before.select("ingestion_date", "source_file")).distinct()
     held = [tuple(row) for row in pairs.collect()]
     result = outcome(runs, held)
-    contents = F.broadcast(spark.createDataFrame(result.contents, "item int, batch date, file string"))
+    contents = F.broadcast(local_table(spark, result.contents, "item int, batch date, file string"))
     resolved = _resolved(warehouse, lines_of(contents))
 
     def remaining(rows: DataFrame) -> DataFrame:
-        gone = spark.createDataFrame(result.removed, "item int, _batch date, _file string")
+        gone = local_table(spark, result.removed, "item int, _batch date, _file string")
         same = (F.col("ingestion_date") == F.col("_batch")) & F.col("source_file").eqNullSafe(F.col("_file"))
         return rows.join(F.broadcast(gone), same, "left_anti")
 
     if any(run.run_id is not None for run in runs):
-        items = F.broadcast(spark.createDataFrame([(-1 - i, *pair) for i, pair in enumerate(held)], "item int, _batch date, _file string"))
+        items = F.broadcast(local_table(spark, [(-1 - i, *pair) for i, pair in enumerate(held)], "item int, _batch date, _file string"))
         same = (F.col("ingestion_date") == F.col("_batch")) & F.col("source_file").eqNullSafe(F.col("_file"))
         loaded = facts.fact_candidates(resolved, ("item",))
         _log_runs(warehouse, runs, result.changes, loaded.unionByName(before.join(items, same), allowMissingColumns=True))
@@ -106,7 +106,7 @@ def load_runs(warehouse: Warehouse, runs: list[Run], lines_of: Callable[[DataFra
 
 def load_batches(warehouse: Warehouse, landed: DataFrame, dates: list[dt.date]) -> None:
     """Load the ``landed`` bronze lines of batch ``dates`` that the warehouse doesn't hold yet, as one load for each date."""
-    known = F.broadcast(warehouse.spark.createDataFrame(list(enumerate(sorted(dates))), "item int, batch date"))
+    known = F.broadcast(local_table(warehouse.spark, list(enumerate(sorted(dates))), "item int, batch date"))
     resolved = _resolved(warehouse, landed.join(known, F.col("ingestion_date") == F.col("batch")))
     placed = [(item, item, None) for item in range(len(dates))]
     loads = _store(warehouse, resolved, placed, set(dates), warehouse.own_facts(set()), warehouse.unresolved(set()))
@@ -125,7 +125,7 @@ def _store(
     warehouse: Warehouse, resolved: DataFrame, placed: list[tuple[int, int, str | None]], dates: set[dt.date], kept: DataFrame, kept_unresolved: DataFrame
 ) -> list[tuple]:
     """Write facts, their summary and unresolved lines of ``dates``; entries for ``commit``."""
-    places = F.broadcast(warehouse.spark.createDataFrame(placed, "item int, place int, source_file string"))
+    places = F.broadcast(local_table(warehouse.spark, placed, "item int, place int, source_file string"))
     new = facts.fact_candidates(resolved, ("item",)).join(places, "item")
     order = ["place", "transaction_id", "product_id"]
     keyed = assign_sequential_keys(new, order, "sales_key", warehouse.largest_sales_key(), rows=new.count())
@@ -143,7 +143,7 @@ def _log_runs(warehouse: Warehouse, runs: list[Run], changes: list[tuple[int, in
     parts = loaded.groupBy("item", month.alias("month")).agg(
         exact_sum("revenue").alias("sum"), F.count(as_money_decimal("revenue")).alias("priced"), *quality.check_counts()
     )
-    steps = F.broadcast(spark.createDataFrame(changes, "number int, item int, sign int"))
+    steps = F.broadcast(local_table(spark, changes, "number int, item int, sign int"))
     signed = parts.join(steps, "item").select(
         "number", "month", F.when(F.col("sign") > 0, F.col("sum")).otherwise(-F.col("sum")).alias("sum"), *[(F.col(c) * F.col("sign")).alias(c) for c in counts]
     )
@@ -155,7 +155,7 @@ def _log_runs(warehouse: Warehouse, runs: list[Run], changes: list[tuple[int, in
     changed = stored(changed, "run-changes")
 
     numbers = [(i, run.run_id, run.source_file is not None or run.mode == "replace") for i, run in enumerate(runs)]
-    known = F.broadcast(spark.createDataFrame(numbers, "number int, run_id long, logged boolean"))
+    known = F.broadcast(local_table(spark, numbers, "number int, run_id long, logged boolean"))
     in_order = Window.partitionBy("month").orderBy("number")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     figures = changed.where(F.col("month").isNotNull()).select(

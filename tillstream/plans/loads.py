@@ -65,7 +65,7 @@ def load_days_together(spark: SparkSession, exports: DataFrame, warehouse: Wareh
     logged = _logged_counts(warehouse, exports, accepted, landed, set(days))
     failed = checks.where("NOT passed").groupBy("ingestion_date").agg(F.min_by("check_name", "check_order").alias("first_failed_check"))
     rows = logged.join(failed, F.col("batch_date") == F.col("ingestion_date"), "left").select("batch_date", *LOAD_LOG_COLUMNS)
-    rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(warehouse.path("load_log"))
+    warehouse.write_by_day("load_log", rows, "batch_date")
 
 
 def _logged_counts(warehouse: Warehouse, files: DataFrame, accepted: DataFrame, landed: DataFrame, days: set) -> DataFrame:

@@ -48,6 +48,7 @@ from tillstream.schemas import (
     FACT_SCHEMA,
     SILVER_SCHEMA,
 )
+from tillstream.sources.tables import local_table
 
 STORED_FACT_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
 UNRESOLVED_SCHEMA = T.StructType(
@@ -138,7 +139,7 @@ class Warehouse:
     def _read_batches(self, name: str, schema: T.StructType, wanted=lambda batch: True) -> DataFrame:
         folders = [folder for (table, batch), (folder, _) in self._current().items() if table == name and wanted(batch)]
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path(name))
         return reader.parquet(*map(self.path, folders)).select(*schema.fieldNames())
 
@@ -150,7 +151,7 @@ class Warehouse:
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schema)
+            return local_table(self.spark, [], schema)
 
     def _with_base(self, name: str, schema: T.StructType) -> DataFrame:
         own = self._read(name, schema)
@@ -260,7 +261,7 @@ class Warehouse:
         loads = list(loads)
         rows = [(number, *load, run_id) for load in loads] or [(number, None, None, None, None, run_id)]
         rows += [(number, None, None, None, None, finished) for finished in run_ids]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("commits"))
+        local_table(self.spark, rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("commits"))
         self._commit_no = number
         for name, batch, folder, largest in loads:
             current.pop((name, batch), None)
@@ -275,7 +276,8 @@ class Warehouse:
     ) -> tuple[DataFrame, list[tuple[str, dt.date, str | None, int | None]]]:
         """Write the rows of ``batches`` to new folders in one job; returns them as stored, and the entries for ``commit``."""
         load = f"v{uuid.uuid4().hex}"
-        parted = rows.select(*schema.fieldNames(), F.lit(load).alias("load")).repartitionByRange("ingestion_date", schema.fieldNames()[0])
+        # few files for each batch, and several tasks for a large one
+        parted = rows.select(*schema.fieldNames(), F.lit(load).alias("load")).hint("rebalance", "ingestion_date")
         parted.write.mode("append").partitionBy("ingestion_date", "load").parquet(self.path(name))
         try:
             reader = self.spark.read.schema(schema).option("basePath", self.path(name))
@@ -283,7 +285,7 @@ class Warehouse:
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            written = self.spark.createDataFrame([], schema)
+            written = local_table(self.spark, [], schema)
         largest = F.max(key_col) if key_col else F.lit(None).cast("long")
         found = dict(written.groupBy("ingestion_date").agg(largest).collect())
         return written, [
@@ -294,6 +296,12 @@ class Warehouse:
         """Store what was found for each run, in place of what an attempt before left for it."""
         rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.path(name))
 
+    def write_by_day(self, name: str, rows: DataFrame, day: str) -> None:
+        """Store small rows in a folder for each ``day``, in place of what it held before; the folders are written side by side."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(tasks, day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(day).parquet(self.path(name))
+
     def largest_sales_key(self) -> int:
         """Largest key of all facts: read once for the base, and kept with each load for this warehouse's own."""
         if "fact_sales" not in self._base_max:
@@ -437,15 +445,14 @@ class Warehouse:
         loaded = self._read("revenue_summary", summaries.SUMMARY_SCHEMA).select("ingestion_date", *counts)
         # the base warehouse's facts come before all batches
         base = self.summary(until=dt.date.min).select(F.lit(None).cast("date").alias("ingestion_date"), *counts)
-        days = self.spark.createDataFrame([(batch, *[0] * len(counts)) for batch in batches], loaded.schema)
+        days = local_table(self.spark, [(batch, *[0] * len(counts)) for batch in batches], loaded.schema)
         totals = loaded.unionByName(base).unionByName(days).groupBy("ingestion_date").agg(*[F.sum(c).alias(c) for c in counts])
         # one row for each batch, which one task can add up
         so_far = Window.orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = totals.select("ingestion_date", *[F.sum(c).over(so_far).alias(c) for c in counts])
         wanted = F.broadcast(days.select("ingestion_date"))
         checks = quality.checks_from_counts(running.join(wanted, "ingestion_date"), "ingestion_date").checkpoint(eager=True)
-        writer = checks.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("ingestion_date").parquet(self.path("quality_results"))
+        self.write_by_day("quality_results", checks, "ingestion_date")
         return checks
 
     def load_batch(
