@@ -95,13 +95,14 @@ def load_runs(warehouse: Warehouse, runs: list[Run], lines_of: Callable[[DataFra
         same = (F.col("ingestion_date") == F.col("_batch")) & F.col("source_file").eqNullSafe(F.col("_file"))
         return rows.join(F.broadcast(gone), same, "left_anti")
 
+    log = None
     if any(run.run_id is not None for run in runs):
         items = F.broadcast(local_table(spark, [(-1 - i, *pair) for i, pair in enumerate(held)], "item int, _batch date, _file string"))
         same = (F.col("ingestion_date") == F.col("_batch")) & F.col("source_file").eqNullSafe(F.col("_file"))
         loaded = facts.fact_candidates(resolved, ("item",))
-        _log_runs(warehouse, runs, result.changes, loaded.unionByName(before.join(items, same), allowMissingColumns=True))
+        log = _log_runs(warehouse, runs, result.changes, loaded.unionByName(before.join(items, same), allowMissingColumns=True))
     loads = _store(warehouse, resolved, result.placed, dates, remaining(before), remaining(lost_before))
-    warehouse.commit(loads, run_ids=[run.run_id for run in runs if run.run_id is not None])
+    warehouse.commit(loads, [run.run_id for run in runs if run.run_id is not None], log)
 
 
 def load_batches(warehouse: Warehouse, landed: DataFrame, dates: list[dt.date]) -> None:
@@ -136,8 +137,8 @@ def _store(
     return loads + warehouse.write_batches("unresolved", UNRESOLVED_SCHEMA, kept_unresolved.unionByName(lost), dates)[1]
 
 
-def _log_runs(warehouse: Warehouse, runs: list[Run], changes: list[tuple[int, int, int]], loaded: DataFrame) -> None:
-    """Store the monthly figures that each run changes and the quality checks after it, from running totals."""
+def _log_runs(warehouse: Warehouse, runs: list[Run], changes: list[tuple[int, int, int]], loaded: DataFrame) -> str:
+    """Store the monthly figures that each run changes and the quality checks after it, from running totals; the load to name in ``commit``."""
     spark, counts = warehouse.spark, [*quality.CHECK_COUNTS, "priced"]
     month = F.trunc(date_from_key("date_key"), "month")
     parts = loaded.groupBy("item", month.alias("month")).agg(
@@ -165,11 +166,12 @@ def _log_runs(warehouse: Warehouse, runs: list[Run], changes: list[tuple[int, in
     restated = figures.select(
         "*", F.coalesce(F.lag("new_lines").over(in_order), F.lit(0)).alias("old_lines"), F.lag("new_revenue").over(in_order).alias("old_revenue")
     ).where("number >= 0 AND (old_lines <> new_lines OR NOT old_revenue <=> new_revenue)")
-    warehouse.write_run_rows("restatements", restated.join(known, "number").select("run_id", "month", "old_lines", "new_lines", "old_revenue", "new_revenue"))
+    restated = restated.join(known, "number").select("run_id", "month", "old_lines", "new_lines", "old_revenue", "new_revenue")
 
     # one row for each run, which one task can add up
     after = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = changed.select("number", *quality.CHECK_COUNTS).unionByName(known.select("number", *[F.lit(0).cast("long").alias(c) for c in quality.CHECK_COUNTS]))
     totals = totals.groupBy("number").agg(*[F.sum(c).alias(c) for c in quality.CHECK_COUNTS])
     running = totals.select("number", *[F.sum(c).over(after).alias(c) for c in quality.CHECK_COUNTS])
-    warehouse.write_run_rows("run_checks", quality.checks_from_counts(running.join(known.where("logged"), "number"), "run_id"))
+    checks = quality.checks_from_counts(running.join(known.where("logged"), "number"), "run_id")
+    return warehouse.write_run_rows(restatements=restated, run_checks=checks)

@@ -10,9 +10,10 @@ Layout under the warehouse root (all Parquet):
 * ``unresolved/ingestion_date=D/load=L`` - silver lines that loaded no fact,
 * ``revenue_summary/ingestion_date=D/load=L`` - partial results of each batch's facts,
   from which reports and quality checks are answered,
-* ``restatements/run_id=R``, ``run_checks/run_id=R`` - what each run changed in the
-  monthly figures, and the quality checks after it,
-* ``commits`` - which load of each batch is current, and the finished runs.
+* ``restatements/load=L``, ``run_checks/load=L`` - what runs changed in the monthly
+  figures, and the quality checks after each, in one folder for all runs of a load,
+* ``commits`` - which load of each batch is current, and the finished runs with the
+  load that logged them.
 
 An existing warehouse (dimension members and facts loaded elsewhere) can be
 attached read-only as the base; its members keep their keys and new keys
@@ -233,14 +234,17 @@ class Warehouse:
         return self._of_finished_runs("run_checks", RUN_CHECK_SCHEMA)
 
     def _of_finished_runs(self, name: str, schema: str) -> DataFrame:
-        return self._read(name, T.StructType.fromDDL(schema)).join(self.run_log(), "run_id", "left_semi")
+        """What was logged for runs by the loads that finished them; rows of a load that stopped before stay unseen."""
+        logged = self._read(name, T.StructType.fromDDL(f"{schema}, load string"))
+        finished = self._read("commits", COMMIT_SCHEMA).where(F.col("table").isNull()).select("run_id", F.col("folder").alias("load"))
+        return logged.join(finished, ["run_id", "load"], "left_semi").select(*T.StructType.fromDDL(schema).fieldNames())
 
-    def _log_run(self, run_id: int, batch: dt.date, summary_folder: str | None) -> None:
-        """Store what the run is about to change; a run repeated after a stop writes the same rows again."""
+    def _log_run(self, run_id: int, batch: dt.date, summary_folder: str | None) -> str:
+        """Store what the run is about to change; returns the load to name in ``commit``."""
         after = self.summary(instead={batch: summary_folder})
-        restated = summaries.restated_months(self.summary(), after)
-        restated.coalesce(1).write.mode("overwrite").parquet(f"{self.path('restatements')}/run_id={run_id}")
-        quality.summary_checks(after).write.mode("overwrite").parquet(f"{self.path('run_checks')}/run_id={run_id}")
+        number = F.lit(run_id).cast("long").alias("run_id")
+        restated = summaries.restated_months(self.summary(), after).select(number, "*")
+        return self.write_run_rows(restatements=restated, run_checks=quality.summary_checks(after).select(number, "*"))
 
     def _write_load(self, name: str, schema: T.StructType, batch: dt.date, rows: DataFrame) -> str:
         """Write a batch's rows to a new folder, which readers see once it is committed; returns its relative path."""
@@ -253,14 +257,16 @@ class Warehouse:
         return reader.parquet(self.path(folder)).select(*schema.fieldNames())
 
     def commit(
-        self, loads: Iterable[tuple[str, dt.date, str | None, int | None]] = (), run_id: int | None = None, run_ids: Iterable[int] = ()
+        self, loads: Iterable[tuple[str, dt.date, str | None, int | None]] = (), run_ids: Iterable[int] = (), run_log: str | None = None
     ) -> None:
-        """Make ``loads`` (table, batch, folder or None for no rows, largest key) current and the runs finished, at once."""
+        """Make ``loads`` (table, batch, folder or None for no rows, largest key) current and the runs finished, at once.
+
+        ``run_log`` is the load that ``write_run_rows`` returned for these runs.
+        """
         current = self._current()
         number = self._commit_no + 1
         loads = list(loads)
-        rows = [(number, *load, run_id) for load in loads] or [(number, None, None, None, None, run_id)]
-        rows += [(number, None, None, None, None, finished) for finished in run_ids]
+        rows = [(number, *load, None) for load in loads] + [(number, None, None, run_log, None, finished) for finished in run_ids]
         local_table(self.spark, rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("commits"))
         self._commit_no = number
         for name, batch, folder, largest in loads:
@@ -292,9 +298,12 @@ class Warehouse:
             (name, batch, f"{name}/ingestion_date={batch.isoformat()}/load={load}" if batch in found else None, found.get(batch)) for batch in sorted(batches)
         ]
 
-    def write_run_rows(self, name: str, rows: DataFrame) -> None:
-        """Store what was found for each run, in place of what an attempt before left for it."""
-        rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.path(name))
+    def write_run_rows(self, **tables: DataFrame) -> str:
+        """Store what was found for runs, by table; readers see it once ``commit`` names the returned load with these runs."""
+        load = f"v{uuid.uuid4().hex}"
+        for name, rows in tables.items():
+            rows.coalesce(1).write.parquet(f"{self.path(name)}/load={load}")
+        return load
 
     def write_by_day(self, name: str, rows: DataFrame, day: str) -> None:
         """Store small rows in a folder for each ``day``, in place of what it held before; the folders are written side by side."""
@@ -387,13 +396,12 @@ class Warehouse:
                 F.lit(False) if replace_all_files else ~F.col("source_file").eqNullSafe(F.lit(source_file))
             )
         loads = self._fact_loads(batch, kept.unionByName(new.select(*STORED_FACT_SCHEMA.fieldNames())))
-        if run_id is not None:
-            self._log_run(run_id, batch, loads[1][2])
+        log = None if run_id is None else self._log_run(run_id, batch, loads[1][2])
         lost = kept_unresolved.unionByName(unresolved.select(*UNRESOLVED_SCHEMA.fieldNames()))
         loads.append(("unresolved", batch, self._write_load("unresolved", UNRESOLVED_SCHEMA, batch, lost), None))
         if silver_folder:
             loads.append(("silver", batch, silver_folder, None))
-        self.commit(loads, run_id)
+        self.commit(loads, [] if run_id is None else [run_id], log)
         return new.select(*FACT_COLUMNS)
 
     def _fact_loads(self, batch: dt.date, rows: DataFrame) -> list[tuple[str, dt.date, str, int | None]]:
@@ -425,9 +433,8 @@ class Warehouse:
 
     def clear_batch(self, batch: dt.date, run_id: int | None = None) -> None:
         """Remove every fact this warehouse loaded for ``batch``."""
-        if run_id is not None:
-            self._log_run(run_id, batch, None)
-        self.commit([(name, batch, None, None) for name in ("fact_sales", "unresolved", "revenue_summary")], run_id)
+        log = None if run_id is None else self._log_run(run_id, batch, None)
+        self.commit([(name, batch, None, None) for name in ("fact_sales", "unresolved", "revenue_summary")], [] if run_id is None else [run_id], log)
 
     def quality_checks(self, until: dt.date | None = None) -> DataFrame:
         """The four checks over all facts (of batches up to ``until``), from the stored counts of each batch."""
